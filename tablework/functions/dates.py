@@ -14,7 +14,7 @@ def date_token(file_name: Column | str, token: int, sep: str = "_") -> Column:
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     part = F.get(F.split(c, sep), token)
     digits = F.substring(part, 1, 8)
-    return F.when(digits.rlike(r"^[0-9]{8}$"), F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(digits.rlike(r"^[0-9]{8}$"), F.try_to_date(digits, "yyyyMMdd"))
 
 
 def birth_year(dob: Column | str, strict: bool = True) -> Column:
