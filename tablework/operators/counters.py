@@ -87,6 +87,8 @@ def reset_aware_cumulative(
     delta_col: str = "diff_km_negativi",
     increment_col: str = "diff_km_prev_day",
     cumulative_col: str = "km_tot_cumulati",
+    start_value: str | None = None,
+    start_total: str | None = None,
 ) -> DataFrame:
     """Cumulative distance from a counter that can dip or reset.
 
@@ -95,20 +97,29 @@ def reset_aware_cumulative(
     ``reset_drop``, and the whole value after a larger drop (the counter was reset). The
     cumulative column is the running sum of increments. ``order`` must be unique within a
     series; missing days are not filled.
+
+    ``start_value`` and ``start_total`` name columns holding the counter and cumulative
+    distance just before the first row, for continuing a series that was computed earlier.
     """
     w = Window.partitionBy(*keys).orderBy(order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v = F.col(value)
-    delta = v - F.lag(v, 1, 0).over(w)
+    before = F.lag(v).over(w)
+    if start_value is not None:
+        before = F.coalesce(before, F.col(start_value))
+    delta = v - F.coalesce(before, F.lit(0))
     increment = (
         F.when(F.col(delta_col) > 0, F.col(delta_col))
         .when(F.col(delta_col) >= -reset_drop, F.lit(0))
         .otherwise(v)
     )
+    cumulative = F.sum(increment_col).over(running)
+    if start_total is not None:
+        cumulative = cumulative + F.coalesce(F.col(start_total), F.lit(0))
     return (
         df.withColumn(delta_col, delta)
         .withColumn(increment_col, increment)
-        .withColumn(cumulative_col, F.sum(increment_col).over(running))
+        .withColumn(cumulative_col, cumulative)
     )
 
 

@@ -224,3 +224,5 @@ MILEAGE_PARTITIONED_ARCHIVE_SQL = """
 SELECT CAST(date_trunc('month', di_datafile) AS DATE) AS month, COUNT(*) AS rows
 FROM (SELECT DISTINCT * FROM vehicle_km_readings) GROUP BY 1
 """
+
+MILEAGE_INCREMENTAL_UPSERT_SQL = RESET_AWARE_CUMULATIVE_KM_SQL
