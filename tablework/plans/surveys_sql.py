@@ -77,3 +77,14 @@ SELECT survey, file_name, export_date, COUNT(*) AS rows,
        MAX(rid) AS max_id, export_date IS NOT NULL AND MAX(rid) IS NOT NULL AS valid
 FROM r GROUP BY survey, file_name, export_date
 """
+
+SURVEY_LATEST_MERGE_SQL = f"""
+WITH r AS (SELECT * FROM ({_ROWS}) WHERE export_date IS NOT NULL),
+v AS (SELECT * FROM (SELECT *, COUNT(*) OVER (PARTITION BY survey, file_name, rid) AS c FROM r)
+      WHERE rid IS NOT NULL AND c = 1)
+SELECT survey, rid AS response_id,
+       arg_max_null(data_invio, (export_date, file_name)) AS data_invio,
+       arg_max_null(list_transform(answers, lambda a: a.answer), (export_date, file_name)) AS answers,
+       MIN(export_date) AS first_export, MAX(export_date) AS last_export
+FROM v GROUP BY survey, rid
+"""
