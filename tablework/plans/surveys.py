@@ -177,3 +177,39 @@ def survey_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{run_dir(spark, 'survey_export_validation')}/rejected"
     report.where(~F.col("valid")).write.mode("overwrite").parquet(path)
     return report
+
+
+def survey_header(pdf) -> list[str]:
+    """Workbook header: id, submission date and ``domanda1..N`` for the survey's questions."""
+    width = int(pdf["answers"].map(len).max()) if len(pdf) else 0
+    return ["ID_risposta", "Data_invio"] + [f"domanda{i}" for i in range(1, width + 1)]
+
+
+def export_dated_workbooks(dated: DataFrame, folder: str) -> DataFrame:
+    """Write one workbook per survey of dated responses; return rows and dates per survey.
+
+    The dated rows are checkpointed once, so the files and the returned summary come from the
+    same rows without dating twice.
+    """
+    from tablework.session import ensure_checkpoint_dir
+    from tablework.sources.workbooks import write_workbooks
+
+    ensure_checkpoint_dir(dated.sparkSession)
+    stable = dated.checkpoint(eager=True)
+    manifest = write_workbooks(
+        stable, "survey", ["response_id", "data_invio", "answers"], survey_header, folder,
+        order=["response_id"],
+    )
+    written = manifest.groupBy(F.col("workbook").alias("survey")).agg(
+        F.sum("rows").alias("rows")
+    ).checkpoint(eager=True)
+    dates = stable.groupBy("survey").agg(
+        F.min("data_invio").alias("first_date"), F.max("data_invio").alias("last_date")
+    )
+    return written.join(dates, "survey").select("survey", "rows", "first_date", "last_date")
+
+
+def survey_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date every survey's latest export and write one dated workbook per survey."""
+    folder = f"{run_dir(spark, 'survey_workbook_export')}/workbooks"
+    return export_dated_workbooks(date_survey_responses(spark, data_dir), folder)

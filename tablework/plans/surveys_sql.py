@@ -88,3 +88,8 @@ SELECT survey, rid AS response_id,
        MIN(export_date) AS first_export, MAX(export_date) AS last_export
 FROM v GROUP BY survey, rid
 """
+
+SURVEY_WORKBOOK_EXPORT_SQL = f"""
+SELECT survey, COUNT(*) AS rows, MIN(data_invio) AS first_date, MAX(data_invio) AS last_date
+FROM ({DATE_SURVEY_RESPONSES_SQL}) GROUP BY survey
+"""

@@ -50,3 +50,31 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; earlier runs are left untouched."""
     stamp = time.strftime("%Y%m%d-%H%M%S")
     return f"{shared_root(spark)}/tablework/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tablework`` importable in Python workers, once per SparkContext.
+
+    Jobs that run Python inside tasks (pandas functions) need the package on every executor.
+    When it is not installed there, this zips the package and distributes it with
+    ``addPyFile``, as ``spark-submit --py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tablework-py-"), "tablework.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
