@@ -13,8 +13,8 @@ from pyspark.sql.types import DecimalType
 EXACT = DecimalType(30, 10)
 """Decimal type used for parsed readings; sums widen it to 38 digits."""
 
-_PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-_EDGE_SPACE = r"^\s+|\s+$"
+_WHITE_SPACE = " \t\n\r\f\u000b"
+_PLAIN_CHARS = "0123456789.+-"
 
 
 def parse_decimal_comma(col: Column | str) -> Column:
@@ -24,8 +24,11 @@ def parse_decimal_comma(col: Column | str) -> Column:
     plain decimal number (``n.d.``, ``1.234,56``, empty text) gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = F.translate(F.regexp_replace(c, _EDGE_SPACE, ""), ",", ".")
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(EXACT))
+    text = F.translate(F.trim(c, F.lit(_WHITE_SPACE)), ",", ".")
+    # Only digits, point and sign may appear; the decimal cast then rejects bad structure
+    # (two points, a lone sign). This keeps exponents and non-ASCII digits out without a regex.
+    plain = F.length(F.translate(text, _PLAIN_CHARS, "")) == 0
+    return F.when(plain, text.try_cast(EXACT))
 
 
 def round_exact(col: Column, scale: int) -> Column:

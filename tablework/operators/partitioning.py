@@ -1,0 +1,18 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over ``min_partitions`` tasks when the scan yields fewer.
+
+    A file of one large row group is read by one task, and parsing text is CPU-bound, so a
+    small input is spread over the cores before the parsing starts. A large input already has
+    more partitions than cores and passes through unchanged, with no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

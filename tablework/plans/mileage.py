@@ -21,6 +21,7 @@ from tablework.operators.counters import (
     reset_aware_cumulative,
     to_doubles,
 )
+from tablework.operators.partitioning import spread
 from tablework.operators.ranking import top_k_with_ties
 from tablework.operators.running import bucketed_running_sum, grand_total
 from tablework.sources.tables import MEASURES, SCHEMAS, read_table
@@ -37,7 +38,7 @@ ZONE1_MEASURES = ["a1_a_eco", "a1_u_eco", "a1_e", "a1_a_noeco"]
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, READINGS)
+    return spread(read_table(spark, data_dir, READINGS))
 
 
 # ---------------------------------------------------------------- daily measures and series
