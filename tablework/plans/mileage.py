@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablework.functions.numbers import parse_decimal_comma
 from tablework.operators.counters import (
@@ -428,7 +429,7 @@ def archive_by_month(readings: DataFrame, path: str) -> DataFrame:
         .partitionBy("month")
         .parquet(path)
     )
-    schema = SCHEMAS[READINGS].add("month", "date")
+    schema = T.StructType([*SCHEMAS[READINGS].fields, T.StructField("month", T.DateType())])
     archived = spark.read.schema(schema).parquet(path)
     return archived.groupBy("month").agg(F.count("*").alias("rows"))
 
