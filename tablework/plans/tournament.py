@@ -33,20 +33,21 @@ def countries_with_gaps_of(
     A path ends without an edition when the country has no player, a player has no lineup, a
     lineup's match is missing, or the match has no edition. Instead of following every path,
     the job finds players with such an ending (one pass over lineups) and the countries with
-    no player at all.
+    no player at all. Key-only sides are deduplicated before they are shuffled, so a country or
+    player holding a large share of the rows is reduced map-side first.
     """
     lineup_ends = lineups.select("player_id", "match_id").join(
         matches.select("match_id", "world_cup"), "match_id", "left"
     )
     bad_by_lineup = lineup_ends.where(F.col("world_cup").isNull()).select("player_id")
     no_lineup = players.select("player_id").join(
-        lineups.select("player_id"), "player_id", "left_anti"
+        lineups.select("player_id").distinct(), "player_id", "left_anti"
     )
     bad_players = bad_by_lineup.unionByName(no_lineup).distinct()
-    bad_countries = players.join(bad_players, "player_id", "left_semi").select("country")
+    bad_countries = players.join(bad_players, "player_id", "left_semi").select("country").distinct()
     c = countries.select("country")
     via_players = c.join(bad_countries, "country", "left_semi")
-    without_players = c.join(players.select("country"), "country", "left_anti")
+    without_players = c.join(players.select("country").distinct(), "country", "left_anti")
     return via_players.unionByName(without_players).distinct()
 
 
@@ -150,10 +151,9 @@ def final_scorers_of(
     ).select("match_id")
     goals = events.where(F.col("event_type") == "goal").select("player_id", "match_id")
     rows = (
-        players.select("player_id", "player_name", "dob", "country")
-        .join(goals, "player_id")
-        .join(finals, "match_id")
-        .join(home_subs, "match_id", "left_semi")
+        goals.join(finals, "match_id")
+        .join(home_subs.distinct(), "match_id", "left_semi")
+        .join(players.select("player_id", "player_name", "dob", "country"), "player_id")
         .dropna()
         .select("player_id", "player_name", "dob", "country", "match_id", "phase", "year",
                 "home", "away", "h_score", "a_score")
@@ -194,11 +194,15 @@ def scorer_keeper_pairs_of(players: DataFrame, lineups: DataFrame, events: DataF
     scorer's own side's keeper; other events find no partner and drop out.
     """
     p = players.select("player_id", "player_name", "position")
+    scoring = (
+        events.where(F.col("event_type").isin(*GOALS, "owngoal"))
+        .select("player_id", "match_id", F.col("event_type").alias("goal_type"))
+        .distinct()
+    )
     scorers = (
-        p.join(lineups.select("player_id", "match_id", "team", "lineups_type"), "player_id")
-        .join(events.select("player_id", "match_id", F.col("event_type").alias("goal_type")),
-              ["player_id", "match_id"])
-        .where(F.col("goal_type").isin(*GOALS, "owngoal"))
+        scoring.join(lineups.select("player_id", "match_id", "team", "lineups_type"),
+                     ["player_id", "match_id"])
+        .join(p, "player_id")
         .select("player_id", "player_name", "position", "lineups_type", "goal_type", "team",
                 "match_id")
         .dropna()
