@@ -449,3 +449,22 @@ def stratified_reading_sample(
     listing the categories first.
     """
     return _readings(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def vehicle_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle series: covered days, reset-aware distance, resets and dips.
+
+    A fleet overview built from the same daily rows as the cumulative table: first and last
+    file day, days with a reading, total increments, counter resets (drops of more than 100 km)
+    and dips (drops of at most 100 km).
+    """
+    rows = cumulative_exact(_readings(spark, data_dir))
+    delta = F.col("diff_km_negativi")
+    return rows.groupBy(*SERIES_KEYS).agg(
+        F.min("di_datafile").alias("first_day"),
+        F.max("di_datafile").alias("last_day"),
+        F.count("*").alias("days"),
+        F.sum("diff_km_prev_day").cast("double").alias("km"),
+        F.count_if(delta < -100).alias("resets"),
+        F.count_if((delta < 0) & (delta >= -100)).alias("dips"),
+    )

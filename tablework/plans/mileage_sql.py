@@ -226,3 +226,11 @@ FROM (SELECT DISTINCT * FROM vehicle_km_readings) GROUP BY 1
 """
 
 MILEAGE_INCREMENTAL_UPSERT_SQL = RESET_AWARE_CUMULATIVE_KM_SQL
+
+VEHICLE_SERIES_SUMMARY_SQL = f"""
+SELECT {_SERIES}, MIN(di_datafile) AS first_day, MAX(di_datafile) AS last_day, COUNT(*) AS days,
+       CAST(SUM(diff_km_prev_day) AS DOUBLE) AS km,
+       COUNT(*) FILTER (WHERE diff_km_negativi < -100) AS resets,
+       COUNT(*) FILTER (WHERE diff_km_negativi < 0 AND diff_km_negativi >= -100) AS dips
+FROM ({_CUMULATIVE_EXACT}) GROUP BY {_SERIES}
+"""

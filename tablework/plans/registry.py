@@ -132,3 +132,19 @@ def registry_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
             "pct_change"
         ),
     )
+
+
+def registry_owner_sex_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners by sex per type, province and date, with the female share of known owners.
+
+    Null counts are skipped; the share is null when no owner of either sex is known.
+    """
+    owners = read_table(spark, data_dir, "owner_counts").groupBy(*KEY).agg(
+        F.coalesce(F.sum("femmine"), F.lit(0)).alias("femmine"),
+        F.coalesce(F.sum("maschi"), F.lit(0)).alias("maschi"),
+    )
+    total = F.col("femmine") + F.col("maschi")
+    return owners.select(
+        *KEY, "femmine", "maschi",
+        F.when(total != 0, F.col("femmine") / total).alias("female_share"),
+    )

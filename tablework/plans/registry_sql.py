@@ -63,3 +63,10 @@ FROM (
         FROM registration_counts GROUP BY 1, 2, 3)
 )
 """
+
+REGISTRY_OWNER_SEX_SHARE_SQL = """
+SELECT tipo_veicolo, provincia, data_riferimento, CAST(f AS BIGINT) AS femmine, CAST(m AS BIGINT) AS maschi,
+       CASE WHEN f + m <> 0 THEN CAST(f AS DOUBLE) / (f + m) END AS female_share
+FROM (SELECT tipo_veicolo, provincia, data_riferimento, COALESCE(SUM(femmine), 0) AS f,
+             COALESCE(SUM(maschi), 0) AS m FROM owner_counts GROUP BY 1, 2, 3)
+"""

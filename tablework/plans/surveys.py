@@ -213,3 +213,29 @@ def survey_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date every survey's latest export and write one dated workbook per survey."""
     folder = f"{run_dir(spark, 'survey_workbook_export')}/workbooks"
     return export_dated_workbooks(date_survey_responses(spark, data_dir), folder)
+
+
+def survey_export_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each cumulative export grows: rows, distinct ids and ids no earlier export held.
+
+    Exports with a readable date are numbered per survey in date order (``k``); an id is new in
+    the first export that holds it.
+    """
+    rows = with_export_date(_exports(spark, data_dir))
+    catalog = export_catalog(rows, require_ids=False).select("survey", "file_name", "export_date", "k")
+    dated = rows.join(catalog, ["survey", "file_name", "export_date"])
+    first_k = (
+        dated.where(F.col("rid").isNotNull())
+        .groupBy("survey", "rid")
+        .agg(F.min("k").alias("_first_k"))
+    )
+    new_ids = first_k.groupBy("survey", F.col("_first_k").alias("k")).agg(
+        F.count("*").alias("new_ids")
+    )
+    sizes = dated.groupBy("survey", "file_name", "export_date", "k").agg(
+        F.count("*").alias("rows"), F.count_distinct("rid").alias("ids")
+    )
+    return sizes.join(new_ids, ["survey", "k"], "left").select(
+        "survey", "file_name", "export_date", "k", "rows", "ids",
+        F.coalesce("new_ids", F.lit(0)).alias("new_ids"),
+    )

@@ -93,3 +93,16 @@ SURVEY_WORKBOOK_EXPORT_SQL = f"""
 SELECT survey, COUNT(*) AS rows, MIN(data_invio) AS first_date, MAX(data_invio) AS last_date
 FROM ({DATE_SURVEY_RESPONSES_SQL}) GROUP BY survey
 """
+
+SURVEY_EXPORT_GROWTH_SQL = f"""
+WITH r AS (SELECT * FROM ({_ROWS}) WHERE export_date IS NOT NULL),
+c AS (SELECT survey, file_name, export_date,
+             ROW_NUMBER() OVER (PARTITION BY survey ORDER BY export_date, file_name) AS k
+      FROM (SELECT DISTINCT survey, file_name, export_date FROM r)),
+d AS (SELECT r.*, c.k FROM r JOIN c USING (survey, file_name, export_date)),
+f AS (SELECT survey, MIN(k) AS k FROM d WHERE rid IS NOT NULL GROUP BY survey, rid)
+SELECT s.survey, s.file_name, s.export_date, s.k, s.rows, s.ids,
+       COALESCE((SELECT COUNT(*) FROM f WHERE f.survey = s.survey AND f.k = s.k), 0) AS new_ids
+FROM (SELECT survey, file_name, export_date, k, COUNT(*) AS rows, COUNT(DISTINCT rid) AS ids
+      FROM d GROUP BY 1, 2, 3, 4) s
+"""
