@@ -189,3 +189,12 @@ def test_increment_quantiles_within_rank_error(spark, data_root, data):
         for q, value in [(0.5, r["p50"]), (0.95, r["p95"])]:
             assert (g < value).sum() <= (q + 0.01) * len(g)
             assert (g <= value).sum() >= (q - 0.01) * len(g)
+
+
+def test_history_table_is_replaced_by_a_second_run(spark, odd):
+    first = sorted(map(repr, mileage.mileage_history_table(spark, odd).collect()))
+    second_df = mileage.mileage_history_table(spark, odd)
+    second = sorted(map(repr, second_df.collect()))
+    assert first == second
+    assert len(second) == mileage.reset_aware_cumulative_km(spark, odd).count()
+    assert spark.catalog.tableExists("mileage_history")
