@@ -58,8 +58,14 @@ def start(
     buckets: int = 16,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start tallying match events arriving as Parquet files under ``source``."""
+    """Start tallying match events arriving as Parquet files under ``source``.
+
+    ``state_partitions`` sizes the aggregation state: Spark fixes the number of state
+    partitions when the query first starts and keeps it in the checkpoint, so it should match
+    the expected number of matches rather than a session default tuned for batch jobs.
+    """
     reader = spark.readStream.schema(SCHEMAS["match_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -71,7 +77,15 @@ def start(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_tallies(spark: SparkSession, table_path: str) -> DataFrame:
