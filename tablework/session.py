@@ -78,3 +78,21 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+LARGE_RUN_CONF: dict[str, str] = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed join partitions,
+    # and turn a join into a broadcast only after measuring the small side.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Large scans: fewer, larger read tasks; shuffles start wide and are coalesced.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    # Streaming state kept on local disk rather than the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+"""Session settings suggested for runs over very large inputs (pass them to the builder)."""
