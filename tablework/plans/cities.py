@@ -102,3 +102,24 @@ def city_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_normalized(
         read_table(spark, data_dir, "cities"), read_table(spark, data_dir, "world_cities")
     )
+
+
+def city_mention_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the same city mention that differ only in case, spacing or accents.
+
+    Mentions with both name and country are grouped by their normalised pair; groups written
+    in more than one way are listed with their distinct spellings (sorted) and the number of
+    mentions, repeats included. Each distinct spelling is normalised once.
+    """
+    mentions = read_table(spark, data_dir, "cities").where(
+        F.col("name").isNotNull() & F.col("country").isNotNull()
+    )
+    spellings = mentions.groupBy("name", "country").agg(F.count("*").alias("_n")).withColumns(
+        {"normalized_name": normalize_text("name"), "normalized_country": normalize_text("country")}
+    )
+    groups = spellings.groupBy("normalized_name", "normalized_country").agg(
+        F.count("*").alias("variants"),
+        F.sum("_n").alias("mentions"),
+        F.array_sort(F.collect_list(F.struct("name", "country"))).alias("spellings"),
+    )
+    return groups.where(F.col("variants") > 1)

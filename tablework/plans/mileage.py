@@ -468,3 +468,20 @@ def vehicle_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(delta < -100).alias("resets"),
         F.count_if((delta < 0) & (delta >= -100)).alias("dips"),
     )
+
+
+def monthly_active_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active plates per calendar month and vehicle category.
+
+    A plate is active in a month when one of its readings that month has an activation date
+    and a positive parsed measure. Plates are deduplicated per month map-side before the count.
+    """
+    active = _readings(spark, data_dir).where(
+        F.col("data_attivazione").isNotNull() & _parsed_positive(MEASURES)
+    )
+    return (
+        active.select(F.trunc("di_datafile", "month").alias("month"), "categoria_veicolo",
+                      "targa_hmac")
+        .groupBy("month", "categoria_veicolo")
+        .agg(F.count_distinct("targa_hmac").alias("active_vehicles"))
+    )

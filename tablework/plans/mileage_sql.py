@@ -234,3 +234,11 @@ SELECT {_SERIES}, MIN(di_datafile) AS first_day, MAX(di_datafile) AS last_day, C
        COUNT(*) FILTER (WHERE diff_km_negativi < 0 AND diff_km_negativi >= -100) AS dips
 FROM ({_CUMULATIVE_EXACT}) GROUP BY {_SERIES}
 """
+
+MONTHLY_ACTIVE_VEHICLES_SQL = f"""
+SELECT CAST(date_trunc('month', di_datafile) AS DATE) AS month, categoria_veicolo,
+       COUNT(DISTINCT targa_hmac) AS active_vehicles
+FROM vehicle_km_readings
+WHERE data_attivazione IS NOT NULL AND {_any_positive(list(MEASURES))}
+GROUP BY 1, 2
+"""

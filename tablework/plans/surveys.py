@@ -239,3 +239,24 @@ def survey_export_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         "survey", "file_name", "export_date", "k", "rows", "ids",
         F.coalesce("new_ids", F.lit(0)).alias("new_ids"),
     )
+
+
+def survey_question_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per survey and question of the latest export: rows, answered rows and their share.
+
+    An answer counts as given when it is not null and not blank. The latest export is the one
+    the dating job uses.
+    """
+    rows = with_export_date(_exports(spark, data_dir))
+    last = export_catalog(rows).where("is_last").select("survey", "file_name")
+    cells = rows.join(last, ["survey", "file_name"]).select(
+        "survey", F.posexplode("answers").alias("position", "a")
+    )
+    given = F.col("a.answer").isNotNull() & (F.trim(F.col("a.answer")) != "")
+    out = cells.groupBy("survey", "position", F.col("a.question").alias("question")).agg(
+        F.count("*").alias("rows"), F.count_if(given).alias("answered")
+    )
+    return out.select(
+        "survey", (F.col("position") + 1).alias("question_position"), "question", "rows",
+        "answered", (F.col("answered") / F.col("rows")).alias("completion"),
+    )

@@ -106,3 +106,14 @@ SELECT s.survey, s.file_name, s.export_date, s.k, s.rows, s.ids,
 FROM (SELECT survey, file_name, export_date, k, COUNT(*) AS rows, COUNT(DISTINCT rid) AS ids
       FROM d GROUP BY 1, 2, 3, 4) s
 """
+
+SURVEY_QUESTION_COMPLETION_SQL = f"""
+WITH c AS ({_CATALOG}), r AS ({_ROWS}),
+latest AS (SELECT r.* FROM r JOIN c ON c.survey = r.survey AND c.file_name = r.file_name AND c.k = c.n),
+cells AS (SELECT survey, UNNEST(generate_series(1, len(answers))) AS pos, answers FROM latest)
+SELECT survey, CAST(pos AS INTEGER) AS question_position, answers[pos].question AS question,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE answers[pos].answer IS NOT NULL AND trim(answers[pos].answer) <> '') AS answered,
+       COUNT(*) FILTER (WHERE answers[pos].answer IS NOT NULL AND trim(answers[pos].answer) <> '') / COUNT(*) AS completion
+FROM cells GROUP BY 1, 2, 3
+"""

@@ -81,3 +81,19 @@ def test_goal_minute_quantiles_within_rank_error(spark, data_root, data):
         for q, value in [(0.5, r["p50"]), (0.9, r["p90"])]:
             assert (g < value).sum() <= (q + 0.01) * len(g)
             assert (g <= value).sum() >= (q - 0.01) * len(g)
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_city_mention_variants(spark, data_root, data):
+    d = os.path.join(data_root, data)
+    mentions = pd.read_parquet(os.path.join(d, "cities.parquet")).dropna()
+    groups = {}
+    for r in mentions.itertuples():
+        g = groups.setdefault((_norm(r.name), _norm(r.country)), {"n": 0, "s": set()})
+        g["n"] += 1
+        g["s"].add((r.name, r.country))
+    want = {k: (len(v["s"]), v["n"], sorted(v["s"])) for k, v in groups.items() if len(v["s"]) > 1}
+    got = {(r["normalized_name"], r["normalized_country"]):
+           (r["variants"], r["mentions"], [tuple(x) for x in r["spellings"]])
+           for r in cities.city_mention_variants(spark, d).collect()}
+    assert got == want
