@@ -133,3 +133,43 @@ def test_survey_stream_handles_exports_out_of_order(spark, odd):
     _run(survey_dating.start, spark, f"{root}/landing/*/*.parquet", f"{root}/state", f"{root}/cp")
     got = survey_dating.read_dated(spark, f"{root}/state")
     assert bag(got) == bag(surveys.date_survey_responses(spark, odd))
+
+
+def _three_loads(spark):
+    rows = [reading(day="2024-01-01", a1_e="100", loaded="2024-01-01 12:00:00"),
+            reading(day="2024-01-02", a1_e="150", loaded="2024-01-02 12:00:00"),
+            reading(day="2024-01-03", a1_e="170", loaded="2024-01-03 12:00:00"),
+            reading(day="2024-01-02", a1_e="30", loaded="2024-01-05 12:00:00")]
+    d = write_tables(spark, {"vehicle_km_readings": rows})
+    readings = read_table(spark, d, "vehicle_km_readings")
+    day = F.to_date("loaded_at")
+    return d, readings, [readings.where(day == F.lit(x).cast("date"))
+                         for x in ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-05"]]
+
+
+def test_loads_arriving_out_of_date_order_are_merged(spark):
+    d, _, loads = _three_loads(spark)
+    root = fresh()
+    for load in [loads[0], loads[3], loads[1], loads[2]]:
+        assert mileage_incremental.apply_loads(load, root) == 1
+    assert bag(mileage_incremental.read_history(spark, root)) == bag(
+        mileage.reset_aware_cumulative_km(spark, d))
+
+
+def test_retry_after_a_failure_before_the_ledger_write_adds_nothing_twice(spark):
+    import shutil
+
+    d, _, loads = _three_loads(spark)
+    before, after = fresh(), fresh()
+    for load in loads[:3]:
+        mileage_incremental.apply_loads(load, before)
+        mileage_incremental.apply_loads(load, after)
+    mileage_incremental.apply_loads(loads[3], after)
+    # A failed update: tables already rewritten by the last load, ledger not yet written.
+    crashed = os.path.join(fresh(), "state")
+    shutil.copytree(os.path.join(after, "sums"), os.path.join(crashed, "sums"))
+    shutil.copytree(os.path.join(after, "history"), os.path.join(crashed, "history"))
+    shutil.copytree(os.path.join(before, "ledger"), os.path.join(crashed, "ledger"))
+    assert mileage_incremental.apply_loads(loads[3], crashed) == 1
+    assert bag(mileage_incremental.read_history(spark, crashed)) == bag(
+        mileage.reset_aware_cumulative_km(spark, d))
