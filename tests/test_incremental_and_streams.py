@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tablework.plans import mileage, mileage_incremental, surveys, surveys_merge
@@ -156,7 +158,8 @@ def test_loads_arriving_out_of_date_order_are_merged(spark):
         mileage.reset_aware_cumulative_km(spark, d))
 
 
-def test_retry_after_a_failure_before_the_ledger_write_adds_nothing_twice(spark):
+@pytest.mark.parametrize("written", [["sums", "history"], ["sums"]])
+def test_retry_after_a_failure_adds_nothing_twice(spark, written):
     import shutil
 
     d, _, loads = _three_loads(spark)
@@ -165,11 +168,12 @@ def test_retry_after_a_failure_before_the_ledger_write_adds_nothing_twice(spark)
         mileage_incremental.apply_loads(load, before)
         mileage_incremental.apply_loads(load, after)
     mileage_incremental.apply_loads(loads[3], after)
-    # A failed update: tables already rewritten by the last load, ledger not yet written.
+    # A failed update: some tables already rewritten by the last load, the rest and the ledger
+    # still as they were before it.
     crashed = os.path.join(fresh(), "state")
-    shutil.copytree(os.path.join(after, "sums"), os.path.join(crashed, "sums"))
-    shutil.copytree(os.path.join(after, "history"), os.path.join(crashed, "history"))
-    shutil.copytree(os.path.join(before, "ledger"), os.path.join(crashed, "ledger"))
+    for part in ["sums", "history", "ledger"]:
+        source = after if part in written else before
+        shutil.copytree(os.path.join(source, part), os.path.join(crashed, part))
     assert mileage_incremental.apply_loads(loads[3], crashed) == 1
     assert bag(mileage_incremental.read_history(spark, crashed)) == bag(
         mileage.reset_aware_cumulative_km(spark, d))
