@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SPREAD_FACTOR = 8
+"""At most this many tasks per scan partition when a small scan is spread."""
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over ``min_partitions`` tasks when the scan yields fewer.
+    """Round-robin the rows over more tasks when the scan yields fewer partitions than cores.
 
     A file of one large row group is read by one task, and parsing text is CPU-bound, so a
-    small input is spread over the cores before the parsing starts. A large input already has
-    more partitions than cores and passes through unchanged, with no extra shuffle.
+    small input is spread over the cores before the parsing starts (at most
+    ``SPREAD_FACTOR`` tasks per scan partition, so a modest table on a large cluster is not
+    scattered into thousands of tiny tasks). A large input already has more partitions than
+    cores and passes through unchanged, with no extra shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    target = min(cores, SPREAD_FACTOR * max(current, 1))
+    if current >= target:
         return df
     return df.repartition(target)
