@@ -204,12 +204,15 @@ def eco_share_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("noeco").alias("noeco_km"),
     )
     total = F.col("eco_km") + F.col("noeco_km")
+    # The sums stay exact; the share divides their double values, so decimal division does not
+    # round it to a fixed scale first.
+    share = F.col("eco_km").cast("double") / total.cast("double")
     return per_class.select(
         "classe_ambientale",
         "series",
         F.col("eco_km").cast("double").alias("eco_km"),
         F.col("noeco_km").cast("double").alias("noeco_km"),
-        F.when(total != 0, F.col("eco_km") / total).cast("double").alias("eco_share"),
+        F.when(total != 0, share).alias("eco_share"),
     )
 
 

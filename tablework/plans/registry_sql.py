@@ -54,7 +54,7 @@ REGISTRY_YEARLY_CHANGE_SQL = """
 SELECT tipo_veicolo, provincia, data_riferimento, CAST(total AS BIGINT) AS total,
        CAST(previous_total AS BIGINT) AS previous_total,
        CAST(total - previous_total AS BIGINT) AS change,
-       CASE WHEN previous_total <> 0 THEN (total - previous_total) * 100.0 / previous_total END
+       CASE WHEN previous_total <> 0 THEN (total - previous_total) * 100 / previous_total END
          AS pct_change
 FROM (
   SELECT *, LAG(total) OVER (PARTITION BY tipo_veicolo, provincia ORDER BY data_riferimento)
