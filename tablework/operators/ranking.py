@@ -1,9 +1,10 @@
-"""Top-k per group with ties kept, without sorting a whole group in one task.
+"""Top-k per group with ties kept.
 
-A row whose global rank is at most ``k`` also ranks at most ``k`` inside any subset of its
-group, so each group is first split into hash buckets, every bucket keeps its own top-k with
-ties, and the final ranking runs only over the surviving candidates. This stays exact and
-keeps a very large group from landing in a single window partition.
+The job states only ``rank() <= k`` over a window; Catalyst turns the filter into a group
+limit in two steps: a partial limit before the shuffle keeps each task's own top-k rows (ties
+included) per group, and the window after the shuffle ranks only those candidates. A group
+with very many rows therefore never reaches one task whole; at most ``k`` (plus ties) rows per
+group per map task cross the shuffle.
 """
 
 from __future__ import annotations
@@ -21,28 +22,13 @@ def top_k_with_ties(
     k: int,
     rank_col: str = "rank",
     dense: bool = False,
-    tie_break: Sequence[str] = (),
-    buckets: int | None = None,
 ) -> DataFrame:
     """Keep rows ranked at most ``k`` by ``order_col`` descending within ``group``.
 
     ``rank`` is 1 + the number of rows with a strictly larger value; with ``dense`` it is 1 +
-    the number of distinct larger values. ``tie_break`` columns spread a bucket's rows; they do
-    not affect the rank.
+    the number of distinct larger values.
     """
     fn = F.dense_rank if dense else F.rank
-    if buckets is None:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    spread = list(tie_break) or [c for c in df.columns if c not in group and c != order_col]
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(buckets))
-    local = Window.partitionBy(*group, "_bucket").orderBy(F.col(order_col).desc())
-    candidates = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_local_rank", fn().over(local))
-        .where(F.col("_local_rank") <= k)
-        .drop("_bucket", "_local_rank")
-    )
-    final = Window.partitionBy(*group).orderBy(F.col(order_col).desc())
-    return candidates.withColumn(rank_col, fn().over(final).cast("int")).where(
-        F.col(rank_col) <= k
-    )
+    w = Window.partitionBy(*group).orderBy(F.col(order_col).desc())
+    ranked = df.withColumn(rank_col, fn().over(w)).where(F.col(rank_col) <= k)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))

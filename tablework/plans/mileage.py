@@ -163,7 +163,7 @@ def top_vehicles_by_km(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     per_plate = rows.groupBy("categoria_veicolo", "targa_hmac").agg(
         F.sum("diff_km_prev_day").alias("km")
     )
-    top = top_k_with_ties(per_plate, ["categoria_veicolo"], "km", k, tie_break=["targa_hmac"])
+    top = top_k_with_ties(per_plate, ["categoria_veicolo"], "km", k)
     return top.select("categoria_veicolo", "targa_hmac", F.col("km").cast("double"), "rank")
 
 

@@ -328,8 +328,7 @@ def top_scorers_per_edition(spark: SparkSession, data_dir: str, k: int = 3) -> D
         .agg(F.count("*").alias("goals"))
         .join(_t(spark, data_dir, "players").select("player_id", "player_name"), "player_id")
     )
-    top = top_k_with_ties(per_player, ["world_cup", "year"], "goals", k, dense=True,
-                          tie_break=["player_id"])
+    top = top_k_with_ties(per_player, ["world_cup", "year"], "goals", k, dense=True)
     return top.select("world_cup", "year", "player_id", "player_name", "goals", "rank")
 
 

@@ -17,10 +17,11 @@ SETTINGS = settings(max_examples=15, deadline=None,
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from("abc"), st.integers(0, 6)), min_size=1, max_size=40),
        st.integers(1, 4), st.booleans(), st.integers(1, 5))
-def test_top_k_with_ties_matches_brute_force(spark, rows, k, dense, buckets):
+def test_top_k_with_ties_matches_brute_force(spark, rows, k, dense, parts):
     df = spark.createDataFrame([(g, i, v) for i, (g, v) in enumerate(rows)], "g string, id int, v int")
+    df = df.repartition(parts)
     got = sorted((r["g"], r["id"], r["rank"]) for r in
-                 top_k_with_ties(df, ["g"], "v", k, dense=dense, buckets=buckets).collect())
+                 top_k_with_ties(df, ["g"], "v", k, dense=dense).collect())
     want = []
     for i, (g, v) in enumerate(rows):
         others = [w for h, w in rows if h == g and w > v]

@@ -1,12 +1,19 @@
 """Plan shapes: pruned scans, no Python in relational jobs, no unbounded Cartesian products."""
 
+import contextlib
+import io
+
 import pytest
 
 from tablework.plans import cities, mileage, registry, sheets, surveys, tournament
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", [
@@ -23,7 +30,7 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf001, job):
 
 
 def test_daily_measures_scan_only_needed_columns(spark, sf001):
-    text = mileage.daily_vehicle_km(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    text = plan(mileage.daily_vehicle_km(spark, sf001))
     assert "loaded_at" not in text and "data_attivazione" not in text
 
 
@@ -35,3 +42,16 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_grand_total_joins_a_single_row(spark, sf001):
     text = plan(mileage.daily_category_totals(spark, sf001))
     assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
+    lines = plan(mileage.top_vehicles_by_km(spark, sf001)).splitlines()
+
+    def first(text):
+        return next(i for i, line in enumerate(lines) if text in line)
+
+    final = first("WindowGroupLimit [categoria_veicolo")
+    shuffle = first("Exchange hashpartitioning(categoria_veicolo#")
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    assert "Final" in lines[final]
+    assert final < shuffle < partial
