@@ -55,13 +55,41 @@ def run_dir(spark: SparkSession, job: str) -> str:
 _SHIPPED: set[int] = set()
 
 
+def _filesystem(folder: str):
+    from pyarrow import fs
+
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+    if "://" in folder:
+        return fs.FileSystem.from_uri(folder)
+    return fs.LocalFileSystem(), folder
+
+
+def store_file(folder: str, name: str, content: bytes) -> str:
+    """Write ``content`` to ``folder/name`` through a temporary name and a rename.
+
+    ``folder`` may be a local path or a filesystem URI; a retried writer never leaves a
+    half-written file under the final name. Returns ``folder/name``.
+    """
+    filesystem, base = _filesystem(folder)
+    filesystem.create_dir(base, recursive=True)
+    tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(tmp) as out:
+        out.write(content)
+    filesystem.move(tmp, f"{base}/{name}")
+    return f"{folder.rstrip('/')}/{name}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``tablework`` importable in Python workers, once per SparkContext.
 
     Jobs that run Python inside tasks (pandas functions) need the package on every executor.
-    When it is not installed there, this zips the package and distributes it with
-    ``addPyFile``, as ``spark-submit --py-files`` would.
+    This zips the package into the shared output folder and distributes it with
+    ``addPyFile``, as ``spark-submit --py-files`` would; where the package is already installed
+    the copy is harmless.
     """
+    import hashlib
+    import io
     import os
     import zipfile
 
@@ -69,14 +97,17 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tablework-py-"), "tablework.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    content = buf.getvalue()
+    digest = hashlib.sha256(content).hexdigest()[:16]
+    folder = f"{shared_root(spark)}/tablework/python/{digest}"
+    sc.addPyFile(store_file(folder, "tablework.zip", content))
     _SHIPPED.add(id(sc))
 
 
