@@ -7,7 +7,7 @@ from tablework.functions.numbers import (
     parse_decimal_comma,
     round_exact,
 )
-from tablework.functions.text import normalize_text, strip_brackets
+from tablework.functions.text import normalize_text, strip_brackets, with_normalized
 from tablework.functions.dates import birth_year, date_token
 
 __all__ = [
@@ -20,4 +20,5 @@ __all__ = [
     "parse_decimal_comma",
     "round_exact",
     "strip_brackets",
+    "with_normalized",
 ]

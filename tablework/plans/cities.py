@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.functions.text import normalize_text
+from tablework.functions.text import with_normalized
 from tablework.operators.reconcile import fill_sentinels, miss_rate
 from tablework.sources.tables import read_table
 from tablework.session import run_dir
@@ -80,17 +80,18 @@ def match_normalized(cities: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Each distinct text is normalised once; a gazetteer row offers both its ASCII and its
     local name.
     """
-    base = (
+    pairs = (
         cities.where(F.col("name").isNotNull() & F.col("country").isNotNull())
         .select("name", "country")
         .distinct()
-        .withColumns({"_n": normalize_text("name"), "_c": normalize_text("country")})
     )
-    names = gazetteer.select(
-        "city_id",
-        F.explode(F.array(normalize_text("city_ascii"), normalize_text("city"))).alias("_n"),
-        normalize_text("country").alias("_c"),
-    ).distinct()
+    base = with_normalized(pairs, {"_n": "name", "_c": "country"})
+    names = (
+        with_normalized(gazetteer.select("city_id", "city_ascii", "city", "country"),
+                        {"_a": "city_ascii", "_l": "city", "_c": "country"})
+        .select("city_id", F.explode(F.array("_a", "_l")).alias("_n"), "_c")
+        .distinct()
+    )
     joined = base.join(names, ["_n", "_c"], "left")
     return joined.groupBy("name", "country").agg(
         F.count_distinct("city_id").alias("n_matches"), F.min("city_id").alias("min_city_id")
@@ -114,8 +115,9 @@ def city_mention_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = read_table(spark, data_dir, "cities").where(
         F.col("name").isNotNull() & F.col("country").isNotNull()
     )
-    spellings = mentions.groupBy("name", "country").agg(F.count("*").alias("_n")).withColumns(
-        {"normalized_name": normalize_text("name"), "normalized_country": normalize_text("country")}
+    counted = mentions.groupBy("name", "country").agg(F.count("*").alias("_n"))
+    spellings = with_normalized(
+        counted, {"normalized_name": "name", "normalized_country": "country"}
     )
     groups = spellings.groupBy("normalized_name", "normalized_country").agg(
         F.count("*").alias("variants"),
