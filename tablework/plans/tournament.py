@@ -33,13 +33,15 @@ def countries_with_gaps_of(
     A path ends without an edition when the country has no player, a player has no lineup, a
     lineup's match is missing, or the match has no edition. Instead of following every path,
     the job finds players with such an ending (one pass over lineups) and the countries with
-    no player at all. Key-only sides are deduplicated before they are shuffled, so a country or
-    player holding a large share of the rows is reduced map-side first.
+    no player at all. The matches that end a path are found from the distinct match ids of the
+    lineups, so the lineups are only semi-joined against that small set. Key-only sides are
+    deduplicated before they are shuffled, so a country or player holding a large share of the
+    rows is reduced map-side first.
     """
-    lineup_ends = lineups.select("player_id", "match_id").join(
-        matches.select("match_id", "world_cup"), "match_id", "left"
-    )
-    bad_by_lineup = lineup_ends.where(F.col("world_cup").isNull()).select("player_id")
+    # Matches a lineup can point to without reaching an edition: missing, or without one.
+    with_edition = matches.where(F.col("world_cup").isNotNull()).select("match_id")
+    bad_matches = lineups.select("match_id").distinct().join(with_edition, "match_id", "left_anti")
+    bad_by_lineup = lineups.join(bad_matches, "match_id", "left_semi").select("player_id")
     no_lineup = players.select("player_id").join(
         lineups.select("player_id").distinct(), "player_id", "left_anti"
     )
