@@ -8,9 +8,13 @@ temporary folder (tests and laptops).
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import tempfile
 import time
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -88,11 +92,6 @@ def ship_package(spark: SparkSession) -> None:
     ``addPyFile``, as ``spark-submit --py-files`` would; where the package is already installed
     the copy is harmless.
     """
-    import hashlib
-    import io
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
