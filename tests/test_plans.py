@@ -55,3 +55,67 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
     partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
     assert "Final" in lines[final]
     assert final < shuffle < partial
+
+
+# Jobs that write files or tables when called; their plans are covered through the functions
+# they are built from.
+WRITERS = {
+    "mileage_history_table", "mileage_reading_validation", "mileage_dedup_readings",
+    "mileage_partitioned_archive", "mileage_incremental_upsert", "registry_gap_report",
+    "registry_band_validation", "city_miss_rate_report", "export_sheet_by_year",
+    "pack_sheet_by_year", "tournament_reports", "tournament_integrity_check",
+    "survey_export_validation", "survey_workbook_export", "survey_latest_merge",
+}
+# Accent folding has no JVM built-in, so these run one Arrow-batched Python pass.
+PYTHON_ALLOWED = {"city_match_normalized", "city_mention_variants"}
+# The running total's offsets are one window over one row per month.
+UNPARTITIONED_WINDOW_ALLOWED = {"daily_category_running_totals"}
+
+
+def _pure_jobs():
+    from tablework.__main__ import jobs
+
+    return sorted(name for name in jobs() if name not in WRITERS)
+
+
+def _window_partition_specs(text):
+    """Partition spec of every ``Window`` node ('' when unpartitioned).
+
+    A window node prints as ``Window [exprs], [partition], [order]``; an empty group is left
+    out, and an order spec is recognised by its ``ASC``/``DESC`` directions.
+    """
+    specs = []
+    for line in text.splitlines():
+        at = line.find("Window [")
+        if at < 0 or "WindowGroupLimit" in line:
+            continue
+        groups, depth, start = [], 0, None
+        for i, ch in enumerate(line[at + len("Window "):]):
+            if ch == "[":
+                if depth == 0:
+                    start = i + 1
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups.append(line[at + len("Window ") + start: at + len("Window ") + i])
+        if len(groups) == 3:
+            specs.append(groups[1].strip())
+        elif len(groups) == 2 and " ASC" not in groups[1] and " DESC" not in groups[1]:
+            specs.append(groups[1].strip())
+        else:
+            specs.append("")
+    return specs
+
+
+@pytest.mark.parametrize("name", _pure_jobs())
+def test_plan_shape_of_every_job(spark, sf001, name):
+    from tablework.__main__ import jobs
+
+    text = plan(jobs()[name](spark, sf001))
+    if name not in PYTHON_ALLOWED:
+        for python_node in ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]:
+            assert python_node not in text
+    assert "CartesianProduct" not in text
+    if name not in UNPARTITIONED_WINDOW_ALLOWED:
+        assert all(_window_partition_specs(text)), _window_partition_specs(text)
