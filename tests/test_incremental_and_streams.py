@@ -171,9 +171,29 @@ def test_retry_after_a_failure_adds_nothing_twice(spark, written):
     # A failed update: some tables already rewritten by the last load, the rest and the ledger
     # still as they were before it.
     crashed = os.path.join(fresh(), "state")
-    for part in ["sums", "history", "ledger"]:
+    for part in ["sums", "history", "ledger", "series"]:
         source = after if part in written else before
         shutil.copytree(os.path.join(source, part), os.path.join(crashed, part))
     assert mileage_incremental.apply_loads(loads[3], crashed) == 1
     assert bag(mileage_incremental.read_history(spark, crashed)) == bag(
         mileage.reset_aware_cumulative_km(spark, d))
+
+
+def test_series_resumes_from_a_reading_months_back(spark):
+    rows = [reading(day="2024-01-10", a1_e="100", loaded="2024-01-10 12:00:00"),
+            reading(day="2024-01-20", a1_e="150", loaded="2024-01-20 12:00:00"),
+            reading(day="2024-04-05", a1_e="40", loaded="2024-04-05 12:00:00"),
+            reading(plate="new", day="2024-04-05", a1_e="7", loaded="2024-04-05 12:00:00")]
+    d = write_tables(spark, {"vehicle_km_readings": rows})
+    readings = read_table(spark, d, "vehicle_km_readings")
+    root = fresh()
+    january = readings.where(F.month("loaded_at") == 1)
+    april = readings.where(F.month("loaded_at") == 4)
+    mileage_incremental.apply_loads(january, root)
+    mileage_incremental.apply_loads(april, root)
+    got = {(r["targa_hmac"], str(r["di_datafile"])): (r["diff_km_prev_day"], r["km_tot_cumulati"])
+           for r in mileage_incremental.read_history(spark, root).collect()}
+    assert got[("p1", "2024-04-05")] == (40.0, 190.0)
+    assert got[("new", "2024-04-05")] == (7.0, 7.0)
+    assert bag(mileage_incremental.read_history(spark, root)) == bag(
+        mileage.reset_aware_cumulative_km(spark, d))
