@@ -16,7 +16,7 @@ from tablework.functions.dates import date_token
 from tablework.operators.intervals import last_matching_interval
 from tablework.sources.tables import read_table
 from tablework.session import ensure_checkpoint_dir, run_dir
-from tablework.sources.workbooks import write_workbooks
+from tablework.sources.workbooks import read_export_folders, write_workbooks
 
 DATE_TOKEN = 3
 """0-based ``_``-separated token of an export file name holding its date."""
@@ -258,3 +258,15 @@ def survey_question_completion(spark: SparkSession, data_dir: str) -> DataFrame:
         "survey", (F.col("position") + 1).alias("question_position"), "question", "rows",
         "answered", (F.col("answered") / F.col("rows")).alias("completion"),
     )
+
+
+def date_export_folders(spark: SparkSession, export_glob: str, out_folder: str) -> DataFrame:
+    """From folders of export workbooks to one dated workbook per survey, as Spark jobs.
+
+    Scans every ``<survey>/<export>.xlsx`` matching ``export_glob`` in one pass (each file's
+    own header names its questions), dates each survey's latest export from the earlier
+    exports' highest ids, and writes one workbook per survey to ``out_folder``. Returns the
+    per-survey summary: rows written and the first and last assigned dates.
+    """
+    exports = read_export_folders(spark, export_glob)
+    return export_dated_workbooks(date_latest_export(exports), out_folder)

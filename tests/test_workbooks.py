@@ -103,3 +103,25 @@ def test_large_groups_split_into_parts(spark):
     assert len(manifest) == 3 and sum(r["rows"] for r in manifest) == 25
     back = read_workbooks(spark, f"{folder}/*.xlsx")
     assert sorted(int(r["id"]) for r in back.collect()) == list(range(25))
+
+
+def test_export_folders_to_dated_workbooks(spark, odd):
+    from tablework.plans import surveys
+
+    rows = read_table(spark, odd, "survey_exports")
+    texts = rows.withColumn("texts", F.transform("answers", lambda a: a["answer"]))
+
+    def header(pdf):
+        return ["ID risposta", "Data invio"] + [a["question"] for a in pdf["answers"].iloc[0]]
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_workbooks(texts, "file_name", ["response_id", "data_invio", "texts"], header,
+                    f"{folder}/exports", subfolder="survey", carry=["answers"]).collect()
+    summary = surveys.date_export_folders(spark, f"{folder}/exports/*/*.xlsx", f"{folder}/dated")
+    want = surveys.date_survey_responses(spark, odd).groupBy("survey").agg(
+        F.count("*").alias("rows"), F.min("data_invio").alias("first_date"),
+        F.max("data_invio").alias("last_date"))
+    assert sorted(map(tuple, summary.collect())) == sorted(map(tuple, want.collect()))
+    dated = read_workbooks(spark, f"{folder}/dated/*.xlsx")
+    assert dated.count() == want.agg(F.sum("rows")).first()[0]
+    assert dated.columns[2:5] == ["ID_risposta", "Data_invio", "domanda1"]
