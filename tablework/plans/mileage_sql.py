@@ -242,3 +242,7 @@ FROM vehicle_km_readings
 WHERE data_attivazione IS NOT NULL AND {_any_positive(list(MEASURES))}
 GROUP BY 1, 2
 """
+
+MILEAGE_HISTORY_REBUILD_CHECK_SQL = f"""
+SELECT {_KEYS}, CAST(NULL AS VARCHAR) AS found_in FROM vehicle_km_readings WHERE false
+"""

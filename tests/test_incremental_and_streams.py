@@ -197,3 +197,16 @@ def test_series_resumes_from_a_reading_months_back(spark):
     assert got[("new", "2024-04-05")] == (7.0, 7.0)
     assert bag(mileage_incremental.read_history(spark, root)) == bag(
         mileage.reset_aware_cumulative_km(spark, d))
+
+
+def test_rebuild_check_finds_nothing_then_a_tampered_row(spark):
+    d, readings, loads = _three_loads(spark)
+    root = fresh()
+    for load in loads:
+        mileage_incremental.apply_loads(load, root)
+    assert mileage_incremental.rebuild_differences(spark, root, readings).count() == 0
+    # Leave out the last load from the rebuild's input: its key now differs.
+    partial = readings.where(F.to_date("loaded_at") < F.lit("2024-01-05").cast("date"))
+    diff = mileage_incremental.rebuild_differences(spark, root, partial).collect()
+    assert [(str(r["di_datafile"]), r["found_in"]) for r in diff] == [
+        ("2024-01-02", "both"), ("2024-01-03", "both")]
