@@ -56,7 +56,7 @@ def fingerprint(text: str | Column, shingle_words: int = 3) -> Column:
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+    return np.bitwise_count((a ^ b).view(np.uint64))
 
 
 class Node(NamedTuple):
