@@ -129,7 +129,7 @@ def _word_scores(words: pa.StringArray, model: LanguageModel) -> tuple[np.ndarra
 def detect(text: str | Column, model: LanguageModel, switch_penalty: float = 12.0) -> Column:
     """The language of a text, a score from 0 to 1, and its spans by language (code points, end exclusive).
 
-    The language holds most letters; the score is its share of them times the model's certainty. A null text, or
+    The language holds most letters; the score is its share of them times the certainty about its words. A null text, or
     one without letters, is ``und`` with score 0 and has no spans. Words in a script that no learned language
     uses leave the choice to their neighbours.
     """
@@ -147,9 +147,11 @@ def detect(text: str | Column, model: LanguageModel, switch_penalty: float = 12.
         held = np.bincount(text_of * max(k, 1) + labels, letters[units.codes], n * max(k, 1)).reshape(n, max(k, 1))
         total = held.sum(1)
         best = held.argmax(1)
-        sums = np.stack([np.bincount(text_of, scores[:, i], n) for i in range(k)], 1) if k else np.zeros((n, 1))
+        # certainty: how the words of the chosen language compare under all languages
+        chosen = labels == best[text_of]
+        sums = np.stack([np.bincount(text_of[chosen], scores[chosen, i], n) for i in range(k)], 1) if k else np.zeros((n, 1))
         sure = 1 / np.exp(np.clip(sums - sums[np.arange(n), best][:, None], -700, 50)).sum(1)
-        score = np.where(total > 0, held[np.arange(n), best] / np.maximum(total, 1) * np.maximum(sure, 1 / max(k, 1)), 0.0)
+        score = np.where(total > 0, held[np.arange(n), best] / np.maximum(total, 1) * sure, 0.0)
         best = np.where((total > 0) & (k > 0), best, k)
         # spans: runs of one label within a text that has letters
         chars = pc.utf8_length(units.words).to_numpy(zero_copy_only=False)[units.codes]
