@@ -17,17 +17,19 @@ All numbers are little-endian. Files in the order of their names hold the rows b
 from __future__ import annotations
 
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablework.llm.bpe import read_vocabulary
+from tablework.llm.bpe import byte_alphabet, read_vocabulary
 from tablework.llm.units import gather, split_units
 from tablework.session import ensure_checkpoint_dir, run_dir, ship_package, store_file
 
@@ -81,35 +83,49 @@ def parse_file(content: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray
     return [k if has else None for k, has in zip(keys.tolist(), known)], sizes, ids
 
 
+#: Units of Latin letters and ASCII signs are their own normal form, and ``_PARTS`` splits them as the vocabulary does.
+_LATIN = "^[\x20-;=-~¡-įı-˿]+$"
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+REMEMBERED_PARTS = 300_000
+
+
 class WordTokenizer:
-    """A vocabulary of the tokenizers library whose tokens never cross white space.
+    """A vocabulary of the tokenizers library for lower-case words, whose tokens never cross white space.
 
-    Each distinct word of a batch is encoded once.
+    Each distinct part of a word is encoded once in a batch; the first ``REMEMBERED_PARTS`` are kept for later batches.
     """
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenize = self.tokenizer.model.tokenize
+        self.known: dict[str, bytes] = {}
+        self.letters = {b: c for c, b in byte_alphabet().items()}
+
+    def _encode_part(self, part: str) -> bytes:
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(self.letters)
+        return array("i", [t.id for t in self.tokenize(part)]).tobytes()
 
     def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and where each word's begin."""
-        words = pc.ascii_trim_whitespace(words)
-        # lower-case ASCII words are neither normalised nor split, so the model takes them as they are
-        plain = pc.match_substring_regex(words, "^[A-Za-z]+$").to_numpy(zero_copy_only=False)
-        tokenize = self.tokenizer.model.tokenize
-        found = np.empty(len(words), object)
-        found[plain] = _objects([[t.id for t in tokenize(w)] for w in pc.ascii_lower(words.filter(pa.array(plain))).to_pylist()])
-        others = self.tokenizer.encode_batch_fast(words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)
-        found[~plain] = _objects([x.ids for x in others])
-        firsts = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
-        return np.fromiter((i for ids in found for i in ids), np.int32, firsts[-1]), firsts
-
-
-def _objects(lists: list[list[int]]) -> np.ndarray:
-    out = np.empty(len(lists), object)
-    out[:] = lists
-    return out
+        latin = pc.match_substring_regex(words, _LATIN)
+        known, new, found = self.known, {}, []  # ids are held as bytes, which take less memory than lists
+        others = iter(self.tokenizer.encode_batch_fast(words.filter(pc.invert(latin)).to_pylist(), add_special_tokens=False))
+        for word, simple in zip(pc.ascii_trim_whitespace(pc.utf8_lower(words)).to_pylist(), latin.to_pylist()):
+            if not simple:
+                found.append(array("i", next(others).ids).tobytes())
+                continue
+            parts = []
+            for part in (word,) if word.isalpha() else _PARTS.findall(word):
+                if (ids := known.get(part) or new.get(part)) is None:
+                    ids = self._encode_part(part)
+                    (known if len(known) < REMEMBERED_PARTS else new)[part] = ids
+                parts.append(ids)
+            found.append(parts[0] if len(parts) == 1 else b"".join(parts))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.int32), np.concatenate([[0], np.cumsum(sizes)])
 
 
 @lru_cache(2)
@@ -117,38 +133,55 @@ def tokenizer_of(content: str) -> WordTokenizer:
     return WordTokenizer(content)
 
 
-def id_counts(texts: DataFrame, vocabulary: str) -> DataFrame:
-    """``id`` and ``n``: how often each token id occurs in all of the column ``text``."""
+def encode_texts(texts: DataFrame, vocabulary: str, folder: str, end_id: int) -> tuple[DataFrame, str]:
+    """Encode ``text`` of each ``key`` once and write the ids to ``folder``; returns the written table and its number type.
 
-    def count(batches):
-        total = np.zeros(0, np.int64)
+    ``ids`` holds the ids of a text and ``end_id``; ``hash`` orders rows with equal keys.
+    """
+    kind = "<u2" if Tokenizer.from_str(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
+
+    def encode(batches):
         for batch in batches:
             units = split_units(batch["text"])
             ids, firsts = tokenizer_of(vocabulary).encode_words(units.words)
-            times = np.repeat(np.bincount(units.codes, minlength=len(units.words)), np.diff(firsts))
-            new = np.bincount(ids, times, len(total)).astype(np.int64)
+            ids, end = ids.astype(kind), np.array([end_id], kind).tobytes()
+            each = [gather(ids, firsts, units.codes[a:b])[0].tobytes() + end for a, b in zip(units.firsts, units.firsts[1:])]
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["hash"], pa.array(each, pa.binary())], ["key", "hash", "ids"])
+
+    texts.mapInArrow(encode, "key long, hash long, ids binary").write.option("compression", "zstd").parquet(folder)
+    return texts.sparkSession.read.parquet(folder), kind
+
+
+def id_counts(encoded: DataFrame, kind: str) -> DataFrame:
+    """``id`` and ``n``: how often each token id occurs in all rows."""
+
+    def count(batches):
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            new = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind), minlength=len(total))
             new[: len(total)] += total
             total = new
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 
-    return texts.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str, key: str = "doc_id", text: str = "text", end_id: int = 2) -> DataFrame:
     """Encode whole texts, end each with ``end_id``, and write all ids to ``folder`` in the order of the keys.
 
     ``key`` is an integer; rows without one come first, rows with equal keys are ordered by a hash of their text, and a null
-    text is an empty one. Returns ``name``, ``rows``, ``ids`` and ``start`` (ids in earlier files) of every file. A task that
+    text is an empty one. The ids are first written in the order of the input, to a folder within. Returns ``name``, ``rows``, ``ids`` and ``start`` (ids in earlier files) of every file. A task that
     is run again writes the same files under the same names.
     """
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    counts = id_counts(rows, vocabulary).orderBy(F.desc("n"), "id").toPandas()["id"].to_numpy(np.int64)
-    by_rank = np.concatenate([[end_id], counts[counts != end_id]])  # one table row for each id of the vocabulary at most
-
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    encoded, kind = encode_texts(rows, vocabulary, f"{folder}/encoded", end_id)
+    counts = id_counts(encoded, kind).orderBy(F.desc("n"), "id").toPandas()["id"]
+    by_rank = counts.to_numpy(np.int64)  # at most one for each id of the vocabulary
+    
     def write(batches):
         part, chunk = TaskContext.get().partitionId(), 0
         keys, sizes, ids, held = [], [], [], 0
@@ -156,35 +189,25 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, key: str =
         def flush():
             nonlocal keys, sizes, ids, held, chunk
             name = f"part-{part:06d}-{chunk:06d}.ids"
-            store_file(folder, name, build_file(keys, np.concatenate(sizes), np.concatenate(ids), by_rank))
+            store_file(folder, name, build_file(keys, np.array(sizes), np.concatenate(ids), by_rank))
             done = pa.RecordBatch.from_pydict({"name": [name], "rows": [len(keys)], "ids": [held]})
             keys, sizes, ids, held, chunk = [], [], [], 0, chunk + 1
             return done
 
         for batch in batches:
-            units = split_units(batch["text"])
-            values, firsts = tokenizer_of(vocabulary).encode_words(units.words)
-            names = batch["key"].to_pylist()
-            ends = np.concatenate([[0], np.cumsum(np.diff(firsts)[units.codes])])[units.firsts] + np.arange(len(names) + 1)
-            first = 0
-            while first < len(names):
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + IDS_PER_FILE - held, "right")) - 1)
-                codes = units.codes[units.firsts[first] : units.firsts[last]]
-                some, at = np.full(ends[last] - ends[first], end_id, np.int32), ends[first : last + 1] - ends[first]
-                inner = np.ones(len(some), bool)
-                inner[at[1:] - 1] = False
-                some[inner] = gather(values, firsts, codes)[0]
-                keys += names[first:last]
-                sizes.append(np.diff(at))
+            for name, some in zip(batch["key"].to_pylist(), batch["ids"]):
+                some = np.frombuffer(some.as_buffer(), kind)
+                keys.append(name)
+                sizes.append(len(some))
                 ids.append(some)
-                held, first = held + len(some), last
-                if held >= IDS_PER_FILE // 2:
+                held += len(some)
+                if held >= IDS_PER_FILE:
                     yield flush()
         if keys:
             yield flush()
 
-    ordered = rows.withColumn("hash", F.xxhash64("text")).repartitionByRange("key", "hash").sortWithinPartitions("key", "hash")
-    written = ordered.select("key", "text").mapInArrow(write, "name string, rows long, ids long").checkpoint()
+    ordered = encoded.repartitionByRange("key", "hash").sortWithinPartitions("key", "hash")
+    written = ordered.select("key", "ids").mapInArrow(write, "name string, rows long, ids long").checkpoint()
     earlier = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
     return written.withColumn("start", F.coalesce(F.sum("ids").over(earlier), F.lit(0)))
 
