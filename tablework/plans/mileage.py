@@ -22,11 +22,10 @@ from tablework.operators.counters import (
     reset_aware_cumulative,
     to_doubles,
 )
-from tablework.operators.partitioning import spread
 from tablework.operators.ranking import top_k_with_ties
 from tablework.operators.running import bucketed_running_sum, grand_total
 from tablework.sources.tables import MEASURES, SCHEMAS, read_table
-from tablework.session import run_dir
+from tablework.session import ensure_checkpoint_dir, run_dir
 
 READINGS = "vehicle_km_readings"
 KM_COLUMNS = [f"Km_{m}" for m in MEASURES]
@@ -39,7 +38,7 @@ ZONE1_MEASURES = ["a1_a_eco", "a1_u_eco", "a1_e", "a1_a_noeco"]
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, READINGS))
+    return read_table(spark, data_dir, READINGS)
 
 
 # ---------------------------------------------------------------- daily measures and series
@@ -299,14 +298,18 @@ _CATEGORY_COLUMNS = ["km_a1", "km_a2", "km_u1", "km_u2", "km_tot", "km_tot_a", "
 
 def daily_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per file day and category, with the grand total of ``km_tot`` on every row."""
-    totals = grand_total(_category_day_totals(_readings(spark, data_dir)), "km_tot", "km_cumulati")
+    # one row per day and category; kept, so that the readings are scanned once for both uses
+    ensure_checkpoint_dir(spark)
+    days = _category_day_totals(_readings(spark, data_dir)).checkpoint()
+    totals = grand_total(days, "km_tot", "km_cumulati")
     return to_doubles(totals, _CATEGORY_COLUMNS)
 
 
 def daily_category_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per file day and category, with a running total in day, category order."""
+    ensure_checkpoint_dir(spark)
     totals = bucketed_running_sum(
-        _category_day_totals(_readings(spark, data_dir)),
+        _category_day_totals(_readings(spark, data_dir)).checkpoint(),
         ["di_datafile", "categoria_veicolo"],
         "km_tot",
         "km_cumulati",
@@ -449,9 +452,11 @@ def stratified_reading_sample(
     """Keep every reading independently with probability ``fraction`` (Bernoulli sample).
 
     Independent per-row sampling gives every category the same expected share without
-    listing the categories first.
+    listing the categories first. A hash of the seed and the row's place in its file decides, so
+    the sample is the same on any number of cores.
     """
-    return _readings(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return _readings(spark, data_dir).where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 def vehicle_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:

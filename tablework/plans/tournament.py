@@ -31,26 +31,16 @@ def countries_with_gaps_of(
     """Countries with some path country -> player -> lineup -> match ending without an edition.
 
     A path ends without an edition when the country has no player, a player has no lineup, a
-    lineup's match is missing, or the match has no edition. Instead of following every path,
-    the job finds players with such an ending (one pass over lineups) and the countries with
-    no player at all. The matches that end a path are found from the distinct match ids of the
-    lineups, so the lineups are only semi-joined against that small set. Key-only sides are
-    deduplicated before they are shuffled, so a country or player holding a large share of the
-    rows is reduced map-side first.
+    lineup's match is missing, or the match has no edition. Instead of following every path, one
+    pass over the lineups tells for each player whether any match lacks an edition, and each step
+    up keeps one such flag per key.
     """
-    # Matches a lineup can point to without reaching an edition: missing, or without one.
-    with_edition = matches.where(F.col("world_cup").isNotNull()).select("match_id")
-    bad_matches = lineups.select("match_id").distinct().join(with_edition, "match_id", "left_anti")
-    bad_by_lineup = lineups.join(bad_matches, "match_id", "left_semi").select("player_id")
-    no_lineup = players.select("player_id").join(
-        lineups.select("player_id").distinct(), "player_id", "left_anti"
-    )
-    bad_players = bad_by_lineup.unionByName(no_lineup).distinct()
-    bad_countries = players.join(bad_players, "player_id", "left_semi").select("country").distinct()
-    c = countries.select("country")
-    via_players = c.join(bad_countries, "country", "left_semi")
-    without_players = c.join(players.select("country").distinct(), "country", "left_anti")
-    return via_players.unionByName(without_players).distinct()
+    editions = matches.select("match_id", F.col("world_cup").isNull().alias("gap"))
+    gap = F.bool_or(F.coalesce("gap", F.lit(True))).alias("gap")
+    by_player = lineups.select("match_id", "player_id").join(editions, "match_id", "left").groupBy("player_id").agg(gap)
+    by_country = players.select("player_id", "country").join(by_player, "player_id", "left").groupBy("country").agg(gap)
+    flagged = countries.select("country").distinct().join(by_country, "country", "left")
+    return flagged.where(F.coalesce("gap", F.lit(True))).select("country")
 
 
 def countries_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

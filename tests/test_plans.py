@@ -44,6 +44,17 @@ def test_grand_total_joins_a_single_row(spark, sf001):
     assert "BroadcastNestedLoopJoin" in text and "CartesianProduct" not in text
 
 
+def test_country_gaps_scan_the_lineups_once(spark, sf001):
+    scans = [line for line in plan(tournament.countries_with_gaps(spark, sf001)).splitlines()
+             if "Location" in line and "lineups.parquet" in line]
+    assert len(scans) == 1
+
+
+def test_category_totals_scan_the_readings_once(spark, sf001):
+    for job in (mileage.daily_category_totals, mileage.daily_category_running_totals):
+        assert "vehicle_km_readings.parquet" not in plan(job(spark, sf001))  # read once for the kept totals
+
+
 def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
     lines = plan(mileage.top_vehicles_by_km(spark, sf001)).splitlines()
 

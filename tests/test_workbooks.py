@@ -96,13 +96,16 @@ def test_survey_exports_round_trip_through_workbooks(spark, odd):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, want.collect()))
 
 
-def test_large_groups_split_into_parts(spark):
-    df = spark.range(25).select(F.lit("big").alias("k"), F.col("id"))
+def test_rows_beyond_a_sheet_go_on_in_the_same_file(spark):
+    df = spark.range(25).select(F.lit("a/b:c").alias("k"), F.col("id"))
+    other = spark.range(3).select(F.lit("a:b/c").alias("k"), F.col("id") + 25)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    manifest = write_workbooks(df, "k", ["id"], ["id"], folder, rows_per_part=10).collect()
-    assert len(manifest) == 3 and sum(r["rows"] for r in manifest) == 25
-    back = read_workbooks(spark, f"{folder}/*.xlsx")
-    assert sorted(int(r["id"]) for r in back.collect()) == list(range(25))
+    manifest = write_workbooks(df.union(other), "k", ["id"], ["id"], folder, order=["id"], sheet_rows=11).collect()
+    assert sorted((r["workbook"], r["rows"]) for r in manifest) == [("a/b:c", 25), ("a:b/c", 3)]
+    back = read_workbooks(spark, f"{folder}/*.xlsx").collect()
+    assert sorted(int(r["id"]) for r in back) == list(range(28))
+    big = sorted((r["row_ord"], int(r["id"])) for r in back if int(r["id"]) < 25)
+    assert big == [(i + 1, i) for i in range(25)]
 
 
 def test_export_folders_to_dated_workbooks(spark, odd):
