@@ -16,6 +16,7 @@ All numbers are little-endian. Files in the order of their names hold the rows b
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from functools import lru_cache
@@ -86,47 +87,60 @@ def parse_file(content: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray
 #: Units of Latin letters and ASCII signs are their own normal form, and ``_PARTS`` splits them as the vocabulary does.
 _LATIN = "^[\x20-;=-~¡-įı-˿]+$"
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-REMEMBERED_PARTS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokenizer:
     """A vocabulary of the tokenizers library for lower-case words, whose tokens never cross white space.
 
-    Each distinct part of a word is encoded once in a batch; the first ``REMEMBERED_PARTS`` are kept for later batches.
+    Each distinct word of a batch is encoded once; the first ``REMEMBERED_WORDS`` are kept for later batches.
     """
 
     def __init__(self, content: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenize = self.tokenizer.model.tokenize
-        self.known: dict[str, bytes] = {}
         self.letters = {b: c for c, b in byte_alphabet().items()}
+        self.words, self.ids, self.firsts = pa.array([], pa.string()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _encode_part(self, part: str) -> bytes:
         if not part.isascii():
             part = part.encode().decode("latin-1").translate(self.letters)
         return array("i", [t.id for t in self.tokenize(part)]).tobytes()
 
-    def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in a row, and where each word's begin."""
+    def _encode_new(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         latin = pc.match_substring_regex(words, _LATIN)
-        known, new, found = self.known, {}, []  # ids are held as bytes, which take less memory than lists
+        known, found = {}, []  # ids are held as bytes, which take less memory than lists
         others = iter(self.tokenizer.encode_batch_fast(words.filter(pc.invert(latin)).to_pylist(), add_special_tokens=False))
         for word, simple in zip(pc.ascii_trim_whitespace(pc.utf8_lower(words)).to_pylist(), latin.to_pylist()):
             if not simple:
                 found.append(array("i", next(others).ids).tobytes())
-                continue
-            parts = []
-            for part in (word,) if word.isalpha() else _PARTS.findall(word):
-                if (ids := known.get(part) or new.get(part)) is None:
-                    ids = self._encode_part(part)
-                    (known if len(known) < REMEMBERED_PARTS else new)[part] = ids
-                parts.append(ids)
-            found.append(parts[0] if len(parts) == 1 else b"".join(parts))
+            elif word.isalpha():
+                found.append(self._encode_part(word))
+            else:
+                parts = _PARTS.findall(word)
+                for part in parts:
+                    if part not in known:
+                        known[part] = self._encode_part(part)
+                found.append(b"".join([known[part] for part in parts]))
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), np.int32), np.concatenate([[0], np.cumsum(sizes)])
 
+    def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and where each word's begin."""
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        ids, firsts = self._encode_new(new)
+        where = at.fill_null(0).to_numpy().astype(np.int64)
+        where[at.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        ids, firsts = np.concatenate([self.ids, ids]), np.concatenate([self.firsts, self.firsts[-1] + firsts[1:]])
+        if kept := min(len(new), REMEMBERED_WORDS - len(self.words)):
+            self.words = pa.concat_arrays([self.words, new.slice(0, kept)])
+            self.ids, self.firsts = ids[: firsts[len(self.words)]].copy(), firsts[: len(self.words) + 1].copy()
+        return gather(ids, firsts, where)
+
 
 @lru_cache(2)
 def tokenizer_of(content: str) -> WordTokenizer:
