@@ -59,9 +59,17 @@ def split_units(texts: pa.Array) -> Units:
     return Units(units.dictionary, units.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
+def by_parts(function, texts: pa.Array, part_bytes: int = 1 << 24) -> pa.Array:
+    """``function`` of a batch of texts, applied to a few megabytes at a time to bound its memory."""
+    sizes = pc.fill_null(pc.binary_length(texts.cast(pa.string())), 0).to_numpy(zero_copy_only=False)
+    parts = np.cumsum(sizes, dtype=np.int64) // part_bytes
+    starts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)] if len(texts) else [0, 0]
+    return pa.concat_arrays([function(texts.slice(a, b - a)) for a, b in zip(starts, starts[1:])])
+
+
 def gather(values: np.ndarray, firsts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the runs ``values[firsts[c]:firsts[c + 1]]`` of all codes; also where each run begins in the result."""
-    sizes = np.diff(firsts)[codes]
+    sizes = firsts[codes + 1] - firsts[codes]
     begins = np.concatenate([[0], np.cumsum(sizes)])
-    at = np.arange(begins[-1]) + np.repeat(firsts[:-1][codes] - begins[:-1], sizes)
+    at = np.arange(begins[-1]) + np.repeat(firsts[codes] - begins[:-1], sizes)
     return values[at], begins
