@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from tablework.llm.units import gather, split_units
+from tablework.llm.units import by_parts, gather, split_units
 from tablework.session import ship_package
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -180,6 +180,9 @@ class BytePairEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of every text; none for a null one."""
+        return by_parts(self._encode, texts)
+
+    def _encode(self, texts: pa.Array) -> pa.ListArray:
         units = split_units(texts)
         words, first_word = [], [0]
         for unit in units.words.to_pylist():

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.units import split_units
+from tablework.llm.units import by_parts, split_units
 from tablework.llm.viterbi import best_labels
 from tablework.session import ship_package
 
@@ -170,7 +170,7 @@ def detect(text: str | Column, model: LanguageModel, switch_penalty: float = 12.
             [names.take(pa.array(best)), pa.array(np.where(best < k, score, 0.0)), pa.ListArray.from_arrays(pa.array(begins), spans)],
             ["lang", "score", "spans"])
 
-    return F.arrow_udf(label, RESULT)(F.col(text) if isinstance(text, str) else text)
+    return F.arrow_udf(lambda texts: by_parts(label, texts), RESULT)(F.col(text) if isinstance(text, str) else text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

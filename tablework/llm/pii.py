@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablework.llm.units import Units, split_units
+from tablework.llm.units import Units, by_parts, split_units
 from tablework.llm.viterbi import best_labels
 from tablework.session import ship_package
 
@@ -263,6 +263,11 @@ def _tagged(units: Units, tagger: ShapeTagger) -> list[tuple[int, int, int, int]
 
 
 def find_spans(texts: pa.Array, tagger: ShapeTagger) -> pa.Array:
+    """The personal data of every text, as ``SPANS``."""
+    return by_parts(lambda part: _find_spans(part, tagger), texts)
+
+
+def _find_spans(texts: pa.Array, tagger: ShapeTagger) -> pa.Array:
     units, strings = split_units(texts), [t or "" for t in texts.to_pylist()]
     spans = [[(a, k, b, True) for a, k, b in pattern_spans(t)] for t in strings]
     for text, kind, start, end in _tagged(units, tagger):
