@@ -178,9 +178,9 @@ class BytePairEncoder:
             return [bytes(self.letters[c] for c in w) for w, _ in split]
         return [w.encode() for w in WORDS.findall(unit)]
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of every text; none for a null one."""
-        return by_parts(self._encode, texts)
+    def encode(self, texts: pa.Array, part_bytes: int = 1 << 24) -> pa.ListArray:
+        """The token ids of every text; none for a null one. Smaller parts take less memory and more time."""
+        return by_parts(self._encode, texts, part_bytes)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         units = split_units(texts)
@@ -212,7 +212,7 @@ def encoder_of(content: str) -> BytePairEncoder:
 
 def encode(text: str | Column, vocabulary: str) -> Column:
     """The token ids (array of int) of a text; ``vocabulary`` is the content of the vocabulary file."""
-    return F.arrow_udf(lambda texts: encoder_of(vocabulary).encode(texts), "array<int>")(F.col(text) if isinstance(text, str) else text)
+    return F.arrow_udf(lambda texts: encoder_of(vocabulary).encode(texts, 1 << 22), "array<int>")(F.col(text) if isinstance(text, str) else text)
 
 
 def decode(ids: str | Column, vocabulary: str) -> Column:

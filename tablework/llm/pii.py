@@ -313,5 +313,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = docs.select("doc_id", F.explode(F.array(personal_data("text", train_tagger()))).alias("spans"))
     fixed = F.filter("spans", lambda s: s["pattern"])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(fixed, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    of_kind = F.transform(fixed, lambda s: s["kind"])
+    counts = [(F.size(of_kind) - F.size(F.array_remove(of_kind, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

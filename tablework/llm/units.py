@@ -64,7 +64,11 @@ def by_parts(function, texts: pa.Array, part_bytes: int = 1 << 24) -> pa.Array:
     sizes = pc.fill_null(pc.binary_length(texts.cast(pa.string())), 0).to_numpy(zero_copy_only=False)
     parts = np.cumsum(sizes, dtype=np.int64) // part_bytes
     starts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)] if len(texts) else [0, 0]
-    return pa.concat_arrays([function(texts.slice(a, b - a)) for a, b in zip(starts, starts[1:])])
+    done = []
+    for a, b in zip(starts, starts[1:]):
+        done.append(function(texts.slice(a, b - a)))
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(done)
 
 
 def gather(values: np.ndarray, firsts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """Operators on texts against plain versions of what they compute, on rows made up for the tests."""
 
+import hashlib
 import re
 import zlib
 
@@ -192,3 +193,12 @@ def test_personal_data(docs):
     assert cut[4] == [("email", "jane at example dot com", False)] and cut[5:9] == [[], [], [], []]
     clean = docs.select("text", pii.redact("text", tagger).alias("new")).collect()
     assert all(r.text == r.new for r in clean)
+
+
+def test_personal_data_of_documents(spark, tmp_path):
+    text = "+1 (988) 555-2485 and é a@b.co or 10.0.0.1 and (988) 555-2486"  # made up
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in pii.document_personal_data(spark, str(tmp_path)).collect()}
+    fixed = "phone:0:17,email:24:30,ip:34:42"
+    assert tuple(found[1]) == (1, 1, 1, 0, 1, hashlib.sha256(fixed.encode()).hexdigest(), fixed + ",phone:47:61")
+    assert tuple(found[2]) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
