@@ -179,6 +179,45 @@ def test_retry_after_a_failure_adds_nothing_twice(spark, written):
         mileage.reset_aware_cumulative_km(spark, d))
 
 
+@pytest.mark.parametrize("together", [True, False])
+def test_a_failed_load_is_retried_with_or_after_the_next(spark, together):
+    import shutil
+
+    rows = [reading(day="2024-01-01", a1_e=v, loaded=f"2024-01-0{i} 12:00:00")
+            for i, v in [(1, "7"), (2, "10"), (3, "20")]]
+    d = write_tables(spark, {"vehicle_km_readings": rows})
+    readings = read_table(spark, d, "vehicle_km_readings")
+    first, failed, following = [readings.where(F.dayofmonth("loaded_at") == i) for i in (1, 2, 3)]
+    root, whole = fresh(), fresh()
+    mileage_incremental.apply_loads(first, root)
+    mileage_incremental.apply_loads(first, whole)
+    mileage_incremental.apply_loads(failed, whole)
+    # The failed update wrote all its rows, but not the ledger.
+    for part in ["sums", "history"]:
+        shutil.copytree(f"{whole}/{part}/version=2", f"{root}/{part}/version=2")
+    assert mileage_incremental.read_history(spark, root).first()["km_tot_cumulati"] == 7
+    if together:
+        mileage_incremental.apply_loads(failed.unionByName(following), root)
+    else:
+        mileage_incremental.apply_loads(following, root)
+        assert mileage_incremental.read_history(spark, root).first()["km_tot_cumulati"] == 27
+        mileage_incremental.apply_loads(failed, root)
+    assert mileage_incremental.read_history(spark, root).first()["km_tot_cumulati"] == 37
+
+
+def test_the_table_equals_a_rebuild_after_every_load(spark):
+    import datetime as dt
+
+    _, readings, loads = _three_loads(spark)
+    root = fresh()
+    for load in loads:
+        mileage_incremental.apply_loads(load, root)
+    for day in (1, 2, 3, 5):
+        so_far = readings.where(F.dayofmonth("loaded_at") <= day)
+        kept = mileage_incremental.read_history(spark, root, dt.date(2024, 1, day))
+        assert bag(kept) == bag(mileage.mileage_history(so_far).select(kept.columns))
+
+
 def test_series_resumes_from_a_reading_months_back(spark):
     rows = [reading(day="2024-01-10", a1_e="100", loaded="2024-01-10 12:00:00"),
             reading(day="2024-01-20", a1_e="150", loaded="2024-01-20 12:00:00"),
