@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablework.session import ensure_checkpoint_dir
 
-SLICE_ROWS = 50_000
+SLICE_ROWS = 4_000
 
 
 def word_count(text: str | Column) -> Column:
