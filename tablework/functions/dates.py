@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def date_token(file_name: Column | str, token: int, sep: str = "_") -> Column:
+def date_token(file_name: Column | str, token: Column | int, sep: str = "_") -> Column:
     """Date from the ``token``-th (0-based) ``sep``-separated part of a file name.
 
     The first eight characters of the part are read as ``yyyyMMdd``; anything else gives null.

@@ -141,6 +141,47 @@ def implausible_increments(
     return out
 
 
+def milestones_of(readings: DataFrame, step: int = 10_000) -> DataFrame:
+    """Days on which a vehicle series passed another multiple of ``step`` km.
+
+    ``passed`` counts the multiples first reached that day; ``days_since_last`` runs from the
+    series' previous milestone day, or from its first day. All windows share the series'
+    partitioning and order, so they add no shuffle to the cumulative distance.
+    """
+    series = Window.partitionBy(*SERIES_KEYS).orderBy("di_datafile")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    km = F.col("km_tot_cumulati")
+    day = F.col("di_datafile")
+    rows = (
+        cumulative_exact(readings)
+        .select(*DAY_KEYS, "km_tot_cumulati")
+        # the remainder is exact, where a quotient would be rounded
+        .withColumn("milestone_km", (km - km % F.lit(step)).cast("bigint"))
+        .withColumn("_before", F.greatest(F.max("milestone_km").over(earlier), F.lit(0)))
+        .withColumn("_reached", F.col("milestone_km") > F.col("_before"))
+        .withColumn(
+            "_since",
+            F.coalesce(
+                F.last(F.when(F.col("_reached"), day), ignorenulls=True).over(earlier),
+                F.first(day).over(series),
+            ),
+        )
+    )
+    return rows.where("_reached").select(
+        *SERIES_KEYS,
+        "di_datafile",
+        "milestone_km",
+        ((F.col("milestone_km") - F.col("_before")) / step).cast("bigint").alias("passed"),
+        km.cast("double").alias("km_tot_cumulati"),
+        F.date_diff("di_datafile", "_since").alias("days_since_last"),
+    )
+
+
+def km_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which each vehicle series passed another full 10,000 km."""
+    return milestones_of(_readings(spark, data_dir))
+
+
 def monthly_km_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset-aware distance per calendar month and vehicle class, with active plates."""
     rows = cumulative_exact(_readings(spark, data_dir))

@@ -9,7 +9,7 @@ exports in which their ids appear.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.dates import date_token
@@ -26,7 +26,7 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_exports")
 
 
-def with_export_date(rows: DataFrame, token: int = DATE_TOKEN) -> DataFrame:
+def with_export_date(rows: DataFrame, token: Column | int = DATE_TOKEN) -> DataFrame:
     """Add ``export_date`` (from the file name) and ``rid`` (the id as a whole number)."""
     return rows.withColumns(
         {
@@ -58,14 +58,14 @@ def export_catalog(rows: DataFrame, require_ids: bool = True) -> DataFrame:
     ).withColumn("is_last", F.col("k") == F.col("n"))
 
 
-def date_latest_export(rows: DataFrame) -> DataFrame:
+def _dated_latest_rows(rows: DataFrame, token: Column | int) -> DataFrame:
     """Date every row of each survey's last export from the highest ids of earlier exports.
 
     All rows start with the first export's date; for every later export ``k``, ids in
     ``[m(k-1) + 1, m(k)]`` take its date, later exports winning. A low id that appears late is
     therefore backdated; null ids keep the first date.
     """
-    rows = with_export_date(rows)
+    rows = with_export_date(rows, token)
     catalog = export_catalog(rows)
     last = catalog.where("is_last").select("survey", "file_name", "first_date")
     intervals = catalog.where(F.col("k") >= 2).select(
@@ -78,7 +78,33 @@ def date_latest_export(rows: DataFrame) -> DataFrame:
         "survey",
         F.col("rid").alias("response_id"),
         F.coalesce("_assigned", "first_date").alias("data_invio"),
-        F.transform("answers", lambda a: a["answer"]).alias("answers"),
+        "answers",
+    )
+
+
+def date_latest_export(rows: DataFrame, token: Column | int = DATE_TOKEN) -> DataFrame:
+    """Each survey's last export with a date per response and the answers' texts.
+
+    ``token`` is the place of the date in the export names, see :func:`with_export_date`.
+    """
+    texts = F.transform("answers", lambda a: a["answer"])
+    return _dated_latest_rows(rows, token).withColumn("answers", texts)
+
+
+def unite_answers(rows: DataFrame, family_tokens: dict[str, int]) -> DataFrame:
+    """Dated answers of several survey families as one long table, a row per answer.
+
+    ``family_tokens`` maps a text in the survey's name to the place of the date in that family's
+    export names; other surveys have it at ``DATE_TOKEN``. All families are dated in one pass.
+    """
+    token = F.lit(DATE_TOKEN)
+    for part, place in family_tokens.items():
+        token = F.when(F.col("survey").contains(part), place).otherwise(token)
+    return (
+        _dated_latest_rows(rows, token)
+        .select("survey", "response_id", "data_invio", F.posexplode("answers").alias("_at", "_a"))
+        .select("survey", "response_id", "data_invio", (F.col("_at") + 1).alias("question_no"),
+                "_a.question", "_a.answer")
     )
 
 
@@ -260,7 +286,9 @@ def survey_question_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def date_export_folders(spark: SparkSession, export_glob: str, out_folder: str) -> DataFrame:
+def date_export_folders(
+    spark: SparkSession, export_glob: str, out_folder: str, token: int = DATE_TOKEN
+) -> DataFrame:
     """From folders of export workbooks to one dated workbook per survey, as Spark jobs.
 
     Scans every ``<survey>/<export>.xlsx`` matching ``export_glob`` in one pass (each file's
@@ -269,4 +297,4 @@ def date_export_folders(spark: SparkSession, export_glob: str, out_folder: str)
     per-survey summary: rows written and the first and last assigned dates.
     """
     exports = read_export_folders(spark, export_glob)
-    return export_dated_workbooks(date_latest_export(exports), out_folder)
+    return export_dated_workbooks(date_latest_export(exports, token), out_folder)

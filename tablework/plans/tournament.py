@@ -512,6 +512,51 @@ def tournament_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_scores(matches: DataFrame, events: DataFrame, lineups: DataFrame) -> DataFrame:
+    """Each match's recorded score beside the one its goal events give.
+
+    Repeated events count once. The lineups name the side of an event's player; an event whose
+    player they list on neither or both sides stays ``unassigned``. Own goals count for the other
+    side. ``status`` is ``unknown`` without a recorded score, else ``equal`` or ``different``.
+    """
+    goals = events.where(F.col("event_type").isin(*GOALS, "owngoal")).distinct()
+    sides = (
+        lineups.where(F.col("team").isin("home", "away"))
+        .groupBy("match_id", "player_id")
+        .agg(F.min("team").alias("_side"), F.max("team").alias("_other"))
+        .where(F.col("_side") == F.col("_other"))
+    )
+    for_home = (F.col("_side") == "home") != (F.col("event_type") == "owngoal")
+    counted = (
+        goals.join(sides, ["match_id", "player_id"], "left")
+        .groupBy("match_id")
+        .agg(
+            F.count_if(for_home).alias("h"),
+            F.count_if(~for_home).alias("a"),
+            F.count_if(F.col("_side").isNull()).alias("u"),
+        )
+    )
+    h, a, u = (F.coalesce(c, F.lit(0)) for c in ("h", "a", "u"))
+    equal = (h == F.col("h_score")) & (a == F.col("a_score"))
+    status = (
+        F.when(F.col("h_score").isNull() | F.col("a_score").isNull(), "unknown")
+        .when(equal, "equal")
+        .otherwise("different")
+    )
+    return matches.join(counted, "match_id", "left").select(
+        "match_id", "h_score", "a_score", h.alias("h_events"), a.alias("a_events"),
+        u.alias("unassigned"), status.alias("status"),
+    )
+
+
+def match_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every match's score from its goal events and compare it with the recorded one."""
+    return audit_scores(
+        _t(spark, data_dir, "matches"), _t(spark, data_dir, "match_events"),
+        _t(spark, data_dir, "lineups"),
+    )
+
+
 def goal_minute_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of goal minutes per match phase."""
     goals = _t(spark, data_dir, "match_events").where(
