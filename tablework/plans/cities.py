@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tablework.functions.text import with_normalized
 from tablework.operators.reconcile import fill_sentinels, miss_rate
+from tablework.operators.spelling import close_spellings
 from tablework.sources.tables import read_table
-from tablework.session import run_dir
+from tablework.session import ensure_checkpoint_dir, run_dir
 
 # Markers for a mention without a capital-city match.
 TEXT_MISS = "Error"
@@ -105,6 +106,51 @@ def city_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_misses(cities: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Why the gazetteer lacks a mention in its country, with a suggested correction.
+
+    A name that the gazetteer lists elsewhere is in the ``other_country`` suggested. Otherwise it is
+    ``misspelt`` if names of its own country are at most ``max_edits`` edits away, the closest being
+    the candidates, and else ``unknown``. Case, spacing and accents make no difference. Of several
+    candidates the first by code points is suggested.
+    """
+    ensure_checkpoint_dir(cities.sparkSession)
+    missed = match_normalized(cities, gazetteer).where(F.col("n_matches") == 0).select("name", "country")
+    misses = with_normalized(missed, {"_n": "name", "_c": "country"}).checkpoint()
+    listed = (
+        with_normalized(gazetteer.select("city_ascii", "city", "country").distinct(),
+                        {"_a": "city_ascii", "_l": "city", "_c": "country"})
+        .select(F.explode(F.array("_a", "_l")).alias("_listed"), "_c")
+        .where(F.col("_listed").isNotNull()).distinct().checkpoint()
+    )
+    countries = listed.groupBy(F.col("_listed").alias("_n")).agg(
+        F.min("_c").alias("_country"), F.count("*").alias("_countries")
+    )
+    names = misses.select("_n", "_c").distinct().join(countries, "_n", "left").checkpoint()
+    close = close_spellings(
+        names.where(F.col("_countries").isNull()).select("_n", "_c"), listed, "_n", "_listed", "_c",
+        max_edits,
+    )
+    # of the candidates per number of edits, those with the fewest
+    closest = (
+        close.groupBy("_n", "_c", "edits")
+        .agg(F.min("_listed").alias("_name"), F.count("*").alias("_names"))
+        .groupBy("_n", "_c").agg(F.min(F.struct("edits", "_name", "_names")).alias("_best"))
+    )
+    cause = (
+        F.when(F.col("_countries").isNotNull(), "other_country")
+        .when(F.col("_best").isNotNull(), "misspelt")
+        .otherwise("unknown")
+    )
+    explained = names.join(closest, ["_n", "_c"], "left")
+    return misses.join(explained, ["_n", "_c"]).select(
+        "name", "country", cause.alias("cause"),
+        F.coalesce("_country", "_best._name").alias("suggestion"),
+        F.coalesce("_countries", "_best._names", F.lit(0)).alias("n_candidates"),
+        F.col("_best.edits").alias("edits"),
+    )
+
+
 def city_mention_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of the same city mention that differ only in case, spacing or accents.
 
