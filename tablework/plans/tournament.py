@@ -7,12 +7,15 @@ unless the output itself is that fan-out.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.functions.dates import birth_year
 from tablework.operators.ranking import top_k_with_ties
-from tablework.sources.tables import read_table
+from tablework.sources.files import EXACT_CSV, EXACT_CSV_READ, csv_tables
+from tablework.sources.tables import SCHEMAS, read_table
 from tablework.session import run_dir
 
 GOALS = ["goal", "penalty"]
@@ -258,8 +261,8 @@ def write_reports(
     counts = []
     for number, name, build in REPORTS:
         path = f"{out_dir}/report_{number}"
-        build(tables).write.mode(mode).option("header", True).csv(path)
-        written = spark.read.option("header", True).csv(path)
+        build(tables).write.mode(mode).options(**EXACT_CSV).csv(path)
+        written = spark.read.options(**EXACT_CSV_READ).csv(path)
         counts.append(
             written.agg(F.count("*").alias("row_count")).select(
                 F.lit(number).alias("report"), F.lit(name).alias("report_name"), "row_count"
@@ -279,6 +282,29 @@ def tournament_reports(spark: SparkSession, data_dir: str, overwrite: bool = Fal
     return write_reports(tables, run_dir(spark, "tournament_reports"), overwrite)
 
 
+def reports_from_folder(
+    spark: SparkSession, folder: str, out_dir: str, overwrite: bool = False
+) -> DataFrame:
+    """From a folder of CSV files, one per table, to the six reports in numbered folders.
+
+    Reports that ``out_dir`` holds already stay as they are unless ``overwrite`` is set. Returns
+    the rows of all reports as they were written: ``report``, ``report_name`` and the ``fields`` as
+    text.
+    """
+    tables = csv_tables(
+        spark, folder, schemas={t: SCHEMAS[t] for t in TOURNAMENT_TABLES}, options=EXACT_CSV_READ
+    )
+    write_reports(tables, out_dir, overwrite)
+    rows = []
+    for number, name, _ in REPORTS:
+        written = spark.read.options(**EXACT_CSV_READ).csv(f"{out_dir}/report_{number}")
+        rows.append(written.select(
+            F.lit(number).alias("report"), F.lit(name).alias("report_name"),
+            F.array(*written.columns).cast("array<string>").alias("fields"),
+        ))
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- further reports
 
 

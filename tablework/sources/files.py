@@ -5,31 +5,48 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+EXACT_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+"""Options under which CSV keeps every text: outer spaces, quotes and, apart from null, empty text."""
+EXACT_CSV_READ = EXACT_CSV | {"multiLine": True, "lineSep": "\n", "nullValue": "\x01"}
+"""The same for reading: cells may hold line breaks, and only cells without quotes are null. (The
+marker for null in Spark's reader is a character that texts don't hold.)"""
+
+
 def csv_tables(
     spark: SparkSession,
     folder: str,
     sep: str = ",",
     schemas: dict[str, T.StructType] | None = None,
     header: bool = True,
+    options: dict[str, object] | None = None,
 ) -> dict[str, DataFrame]:
     """Every ``*.csv`` file under ``folder`` as its own table, keyed by file stem.
 
+    A folder whose name ends in ``.csv``, as Spark writes it, is one table of all its parts.
     Tables with a declared schema are read with it; the others infer column types. Listing
     uses the ``binaryFile`` source without reading contents, so only file names reach the
     driver. A UTF-8 byte-order mark at the start of a file is ignored.
     """
     listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
-        .select("path")
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", True).load(folder)
+        .select(F.regexp_extract("path", r"^(.*?\.csv)(/[^/]*)?$", 1).alias("path")).distinct()
     )
     paths = sorted(r["path"] for r in listing.collect())
     tables = {}
     for path in paths:
         stem = os.path.splitext(os.path.basename(path))[0]
         reader = spark.read.option("header", header).option("sep", sep).option("encoding", "UTF-8")
+        reader = reader.options(**(options or {}))
         schema = (schemas or {}).get(stem)
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
         tables[stem] = reader.csv(path)
