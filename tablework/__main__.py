@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from tablework.plans import cities, mileage, mileage_incremental, quality, registry, sheets
-from tablework.plans import surveys, surveys_merge, tournament
+from tablework.plans import cities, driving_profiles, mileage, mileage_incremental, mileage_restatement
+from tablework.plans import quality, registry, sheets, surveys, surveys_merge, tournament
 
-_MODULES = [mileage, mileage_incremental, registry, cities, sheets, tournament, surveys,
+_MODULES = [mileage, mileage_incremental, mileage_restatement, driving_profiles, registry, cities, sheets, tournament, surveys,
             surveys_merge, quality]
 
 

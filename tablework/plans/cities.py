@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablework.functions.text import with_normalized
 from tablework.operators.reconcile import fill_sentinels, miss_rate
 from tablework.operators.spelling import close_spellings
+from tablework.sources.files import EXACT_CSV, EXACT_CSV_READ
 from tablework.sources.tables import read_table
 from tablework.session import ensure_checkpoint_dir, run_dir
 
@@ -56,12 +57,14 @@ def city_miss_rate(enriched: DataFrame) -> DataFrame:
     return miss_rate(enriched, "country", is_miss)
 
 
-def city_miss_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_miss_rate_report(
+    spark: SparkSession, data_dir: str, mode: str = "errorifexists", folder: str | None = None
+) -> DataFrame:
     """Misses per country over the enriched list, written as a CSV report with a header."""
     report = city_miss_rate(city_enrichment(spark, data_dir))
-    path = f"{run_dir(spark, 'city_miss_rate_report')}/report"
-    report.write.mode("errorifexists").option("header", True).csv(path)
-    return report
+    path = folder or f"{run_dir(spark, 'city_miss_rate_report')}/report"
+    report.write.mode(mode).options(**EXACT_CSV).csv(path)
+    return spark.read.schema(report.schema).options(**EXACT_CSV_READ).csv(path)
 
 
 def city_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,14 +35,16 @@ def group_by_shares(vehicles: DataFrame, profiles: int = 6, starts: int = 10) ->
         vehicles.groupBy("shares").agg(F.count("*").cast("double").alias("weight"))
         .withColumn("features", array_to_vector("shares")).checkpoint()
     )
-    if points.isEmpty():
-        return vehicles.select(*SERIES_KEYS, F.lit(0).alias("profile"), F.lit(0.0).alias("distance"))
-    fits = [
-        KMeans(k=profiles, seed=seed, initSteps=5, maxIter=100, tol=1e-5, weightCol="weight").fit(points)
-        for seed in range(starts)
-    ]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    grouped = vehicles.join(best.transform(points).select("shares", "prediction"), "shares").checkpoint()
+    if points.count() <= profiles:
+        assigned = points.withColumn("prediction", F.monotonically_increasing_id())
+    else:
+        # with as many steps as profiles, the first centres are never fewer than these
+        fits = [
+            KMeans(k=profiles, seed=seed, initSteps=profiles, maxIter=100, tol=1e-5, weightCol="weight").fit(points)
+            for seed in range(starts)
+        ]
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
+    grouped = vehicles.join(assigned.select("shares", "prediction"), "shares").checkpoint()
 
     # One row per profile: its number and mean shares.
     size = len(KM_COLUMNS)

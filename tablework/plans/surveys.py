@@ -199,11 +199,11 @@ def validate_exports(rows: DataFrame) -> DataFrame:
 
 
 def survey_export_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every export before dating; write invalid ones to a rejection list."""
+    """Check every export before dating; the report's folder ``valid=false`` lists the rejected ones."""
     report = validate_exports(_exports(spark, data_dir))
-    path = f"{run_dir(spark, 'survey_export_validation')}/rejected"
-    report.where(~F.col("valid")).write.mode("overwrite").parquet(path)
-    return report
+    path = f"{run_dir(spark, 'survey_export_validation')}/exports"
+    report.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(report.columns)
 
 
 def survey_header(pdf) -> list[str]:

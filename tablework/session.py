@@ -37,7 +37,19 @@ def shared_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="tablework-")
         spark.conf.set(OUTPUT_DIR_KEY, root)
-    return root.rstrip("/")
+    return with_file_system(spark, root.rstrip("/"))
+
+
+def with_file_system(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the address of the cluster's default file system, if it names none.
+
+    Spark finds such a folder there by itself, but tasks that write files of their own would take
+    it for a folder on their machine.
+    """
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    if default.startswith("file:") or not folder.startswith("/"):
+        return folder
+    return default.rstrip("/") + folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
