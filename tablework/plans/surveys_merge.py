@@ -12,7 +12,7 @@ The table is partitioned by survey; an update rewrites only the surveys it touch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from tablework.operators.incremental import (
     read_or_empty,
     record_loads,
 )
-from tablework.plans.surveys import with_export_date
+from tablework.plans.surveys import export_catalog, with_export_date
 from tablework.sources.tables import read_table
 from tablework.session import ensure_checkpoint_dir, run_dir
 
@@ -44,16 +44,12 @@ _TABLE = T.StructType(
 
 def split_valid(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Dated export rows split into mergeable rows and quarantined ones (with a reason)."""
-    per_id = Window.partitionBy("survey", "file_name", "rid")
-    flagged = rows.withColumn(
-        "reason",
-        F.when(F.col("rid").isNull(), F.lit("null_id")).when(
-            F.count(F.lit(1)).over(per_id) > 1, F.lit("repeated_id")
-        ),
-    )
-    return flagged.where(F.col("reason").isNull()).drop("reason"), flagged.where(
-        F.col("reason").isNotNull()
-    )
+    key = [*EXPORT_KEY, "rid"]
+    with_id = rows.where(F.col("rid").isNotNull())
+    repeated = with_id.groupBy(*key).agg(F.count("*").alias("_n")).where(F.col("_n") > 1).select(*key)
+    rejected = with_id.join(repeated, key, "left_semi").withColumn("reason", F.lit("repeated_id"))
+    without_id = rows.where(F.col("rid").isNull()).withColumn("reason", F.lit("null_id"))
+    return with_id.join(repeated, key, "left_anti"), rejected.unionByName(without_id)
 
 
 def apply_exports(batch: DataFrame, root: str) -> int:
@@ -117,16 +113,17 @@ def read_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survey_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert every export in date order (one update per export year) and return the table.
+    """Upsert every export in date order and return the table.
 
-    The last year's exports are offered a second time; the ledger skips them.
+    The first export of every survey is merged, then the second of every survey, and so on. The
+    last ones are offered a second time; the ledger skips them.
     """
     rows = read_table(spark, data_dir, "survey_exports")
     root = run_dir(spark, "survey_latest_merge")
-    dated = with_export_date(rows).withColumn("_year", F.year("export_date"))
-    years = sorted(r[0] for r in dated.select("_year").distinct().collect() if r[0] is not None)
-    for y in years:
-        apply_exports(dated.where(F.col("_year") == y).select(*rows.columns), root)
-    if years:
-        apply_exports(dated.where(F.col("_year") == years[-1]).select(*rows.columns), root)
+    ensure_checkpoint_dir(spark)
+    # one row per export
+    catalog = export_catalog(with_export_date(rows), require_ids=False).select(*EXPORT_KEY, "k").checkpoint()
+    last = catalog.agg(F.max("k")).first()[0] or 0
+    for k in [*range(1, last + 1), *([last] if last else [])]:
+        apply_exports(rows.join(catalog.where(F.col("k") == k), EXPORT_KEY, "left_semi"), root)
     return read_responses(spark, root)
