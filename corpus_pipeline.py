@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm.bpe import encode, read_vocabulary
-from tablework.llm.language import UNDETERMINED, detect, fit_language_model
+from tablework.llm.language import detect, fit_language_model
 from tablework.llm.mixing import mix_sources, word_count
 from tablework.llm.pii import redact, train_tagger
 from tablework.llm.simhash import near_duplicate_groups
@@ -27,7 +27,9 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are in no language: those without a text or a letter."""
-    return docs.where(detect("text", fit_language_model(docs))["lang"] != UNDETERMINED)
+    model = fit_language_model(docs)
+    # where no document has a label there are no languages to tell apart, and letters alone decide
+    return docs.where(F.size(detect("text", model)["spans"]) > 0 if model.languages else F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

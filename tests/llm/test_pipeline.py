@@ -1,5 +1,7 @@
 """The corpus pipeline over a few made-up documents."""
 
+import pytest
+
 import corpus_pipeline
 from tablework.llm.bpe import decode, read_vocabulary
 
@@ -26,3 +28,10 @@ def test_stages(spark, tmp_path):
     ids = corpus_pipeline.run(spark, str(tmp_path))
     back = ids.select("doc_id", decode("ids", read_vocabulary("byte_bpe_50k.json")).alias("text")).collect()
     assert sorted((r.doc_id if r.doc_id is not None else -1, r.text) for r in back) == kept["mixing"]
+
+
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_in_no_known_language_stay(spark, label):
+    table = [(1, "some words", label), (2, "12 !?", label), (3, None, label), (4, "", label), (5, "7 слов", label)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [1, 5]
