@@ -7,7 +7,8 @@ lines as well.
 
 from __future__ import annotations
 
-import string
+import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,14 @@ from pyspark.sql import functions as F
 SPELLINGS = {
     "licenc": "licens", "organis": "organiz", "merchantib": "merchantab", "noninfring": "non infring", "sub licens": "sublicens",
     "https": "http", " v2": " version 2", " v3": " version 3", " lgpl ": " gnu lesser general public license ", " gpl ": " gnu general public license ",
+    "copyright owner ": "copyright holder ", "copyright owners ": "copyright holder ", "copyright holders ": "copyright holder ",
 }
 
+#: What follows the word copyright where it belongs to a sentence, not to the name of an owner.
+NOT_OWNERS = (
+    "also|and|are|disclaimers?|doctrines|holders?|if|in|including|interest|laws?|license|like|line|more|notices?|on|or|owners?|ownership|patent|"
+    "permission|resulting|rights|statements?|the (software|library|program)|then|those|to|treaty")
+
 #: Short notices by SPDX identifier.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", "This work is licensed under the Apache License, Version 2.0"],
@@ -61,30 +68,47 @@ software must not be misrepresented; you must not claim that you wrote the origi
 acknowledgment in the product documentation would be appreciated but is not required. 2. Altered source versions must be plainly marked
 as such, and must not be misrepresented as being the original software. 3. This notice may not be removed or altered from any source
 distribution.""",
-}
+} | {path.stem: path.read_text(encoding="utf-8") for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))}
+
+
+def _spelled(text: Column, spellings: dict[str, str] = SPELLINGS) -> Column:
+    for found, usual in spellings.items():
+        text = F.replace(text, F.lit(found), F.lit(usual))
+    return text
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in lower case, without punctuation and in one spelling; copyright lines and titles are empty."""
     text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-    for found, usual in SPELLINGS.items():
-        text = F.replace(text, F.lit(found), F.lit(usual))
-    owner = r"^(copyright( |$)|c [0-9]{4}|all rights reserved$)"
-    title = r"^(the )?(mit|isc|zlib|bsd zero clause) license( \w+)?$"
+    # with spaces around each line, its first and last words are found like others
+    text = _spelled(F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" ")))
+    owner = rf"^(copyright( (?!({NOT_OWNERS})( |$))|$)|c [0-9]{{4}}|all rights reserved$)"
+    title = r"^(the )?(mit|isc|zlib|bsd zero clause|bsd [23] clause( \w+ or \w+)?) license( \w+)?$"
     return F.transform(
         F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: F.when(x.rlike(owner) | x.rlike(title), "").otherwise(x))
 
 
 def _whole(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda x: x != ""), " ")
+    # spellings of several words can have been divided by a line break
+    return _spelled(F.array_join(F.filter(lines, lambda x: x != ""), " "), {k: v for k, v in SPELLINGS.items() if " " in k.strip()})
+
+
+def _forms(text: str) -> set[str]:
+    """A licence text as it is, without the numbers of its conditions, and without the advice that follows its terms."""
+    terms = re.match(r"(?s).*?END OF TERMS AND CONDITIONS", text)
+    return {text, re.sub(r"(?<!\S)[1-9]\. (?=[A-Z])", "", text) if len(text) < 3000 else text} | ({terms[0], terms[0].removesuffix("END OF TERMS AND CONDITIONS")} if terms else set())
 
 
 def known_licences(spark: SparkSession, texts: dict[str, str] = TEXTS, notices: dict[str, list[str]] = NOTICES) -> DataFrame:
     """``digest``, ``licence`` and ``kind`` (``text`` or ``notice``) of the known licences, one row each."""
-    rows = [(k, "text", t) for k, t in texts.items()] + [(k, "notice", t) for k, found in notices.items() for t in found]
-    entries = F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in zip(("licence", "kind", "body"), row))) for row in rows))
-    known = spark.range(1).select(F.explode(entries).alias("entry")).select("entry.*")
-    return known.select(F.sha2(_whole(canonical_lines(F.col("body"))), 256).alias("digest"), "licence", "kind").dropDuplicates(["digest"])
+    rows = [(k, "text", form) for k, t in texts.items() for form in sorted(_forms(t))] + [(k, "notice", t) for k, found in notices.items() for t in found]
+    entries = lambda names, rows: F.array(*(F.struct(*(F.lit(x).alias(n) for n, x in zip(names, row))) for row in rows))
+    one = spark.range(1)
+    bodies = one.select(F.explode(entries(("licence", "kind", "body"), rows)).alias("entry")).select("entry.*")
+    # digests are made here, so that the plans of scans don't carry all texts
+    made = bodies.select(F.sha2(_whole(canonical_lines(F.col("body"))), 256).alias("digest"), "licence", "kind").collect()
+    known = {r.digest: tuple(r) for r in reversed(made)}
+    return one.select(F.explode(entries(("digest", "licence", "kind"), known.values())).alias("entry")).select("entry.*")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -140,6 +141,18 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty, known).count() == 0
 
 
+def wrapped(text, width):
+    """The text in lines of another width; paragraphs with a line for an owner stay as they are."""
+    parts = re.split(r"\n\s*\n", text)
+    return "\n\n".join(p if re.search(r"(?m)^\s*Copyright ([(\[]|\d)", p) else textwrap.fill(p, width, break_on_hyphens=False, break_long_words=False) for p in parts)
+
+
+def test_licences_in_lines_of_any_width(spark):
+    table = [(f"{name} {width}", wrapped(text, width)) for name, text in licences.TEXTS.items() for width in (50, 60, 66, 72, 79, 100, 10**6)]
+    found = licences.scan_licences(spark.createDataFrame(table, "doc_id string, text string"), licences.known_licences(spark)).where("line = 0")
+    assert {k for k, _ in table} - {r.doc_id for r in found.collect() if r.doc_id.split()[0] == r.licence and r.kind == "text"} == set()
+
+
 def test_shards(docs, empty):
     found = sharding.assign_shards(docs.where("coalesce(doc_id, 0) != 203"), 5).collect()
     assert sorted(repr((r.doc_id, r.size, r.text_crc32)) for r in found) == sorted(
