@@ -153,6 +153,16 @@ def test_licences_in_lines_of_any_width(spark):
     assert {k for k, _ in table} - {r.doc_id for r in found.collect() if r.doc_id.split()[0] == r.licence and r.kind == "text"} == set()
 
 
+def test_whole_texts_of_common_licences(spark):
+    names = {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"}
+    assert names <= set(licences.TEXTS)
+    bsd = "BSD 3-Clause License\n\nCopyright 2020 The Some Authors\n\n" + re.sub(r"(?m)^\d\.", "*", licences.TEXTS["BSD-3-Clause"])
+    apache = licences.TEXTS["Apache-2.0"].split("   END OF TERMS")[0]
+    table = spark.createDataFrame([(1, bsd), (2, apache)], "doc_id long, text string")
+    found = licences.scan_licences(table, licences.known_licences(spark)).where("line = 0")
+    assert {tuple(r) for r in found.collect()} == {(1, 0, "BSD-3-Clause", "text"), (2, 0, "Apache-2.0", "text")}
+
+
 def test_shards(docs, empty):
     found = sharding.assign_shards(docs.where("coalesce(doc_id, 0) != 203"), 5).collect()
     assert sorted(repr((r.doc_id, r.size, r.text_crc32)) for r in found) == sorted(
