@@ -2,7 +2,8 @@
 
 In every pass, vectors get a key of concatenated random hyperplane signs and are put in the order of those keys,
 so that similar ones tend to be near each other. Each vector is compared with a window of those that follow, and the
-pairs of all passes that are similar enough are united. Within the groups found, links are then counted exactly.
+pairs of all passes that are similar enough are united. How close the keys lie shows how many passes it takes: vectors
+that share a direction have similar keys, and need more. Within the groups found, links are then counted exactly.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from tablework.session import ensure_checkpoint_dir, ship_package
 WINDOW = 64
 GROUP_BLOCK = 4096
 KEY_BITS = 62
+RECALL = 0.999
 
 
-def passes_needed(rows: int, min_cosine: float, recall: float = 0.999, window: int = WINDOW) -> int:
-    """How many passes find a pair at the threshold with probability ``recall`` among ``rows`` vectors.
+def passes_needed(rows: int, min_cosine: float, recall: float = RECALL, window: int = WINDOW) -> int:
+    """How many passes find a pair at the threshold with probability ``recall`` among ``rows`` vectors in all directions.
 
     Two vectors at angle a agree in a sign with probability 1 - a / pi, and come within the window if their keys
     agree in about log2(rows / window) leading signs.
@@ -41,15 +43,34 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _keys(vectors: pa.Array, passes: int) -> pa.Array:
-    """Of every vector, its key in each pass."""
+def _shared_signs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading signs two keys share."""
+    return KEY_BITS - np.frexp((a ^ b).astype(np.float64))[1]
+
+
+def _more_passes(chances: DataFrame, passes: int) -> DataFrame:
+    """``place`` and ``passes`` of the places where ``passes`` find too few pairs.
+
+    ``chances`` has a row for each vector and pass: the chance that the window holds a partner at the threshold.
+    """
+    steps = [passes, *(math.ceil(passes * 1.2**i) for i in range(1, 50))]
+    each = chances.groupBy("place", "a").agg(F.avg("chance").alias("chance"))
+    missed = each.groupBy("place").agg(F.array(*(F.avg(F.pow(1 - F.col("chance"), F.lit(n))) for n in steps)).alias("missed"))
+    enough = F.array_position(F.transform("missed", lambda x: x <= 1 - RECALL), True)
+    needed = F.get(F.array(*map(F.lit, steps)), F.when(enough > 0, enough - 1).otherwise(len(steps) - 1).cast("int"))
+    return missed.select("place", needed.alias("passes")).where(F.col("passes") > passes)
+
+
+def _keys(vectors: pa.Array, first: int, last: int) -> pa.Array:
+    """Of every vector, its key in each pass from ``first`` to before ``last``."""
+    passes = last - first
     keys = np.zeros((len(vectors), passes), np.int64)
     sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
     for size in np.unique(sizes):
         at = np.flatnonzero(sizes == size)
         rows = _units(vectors.take(pa.array(at)))
         for i in range(passes):
-            planes = np.random.default_rng([size, i]).standard_normal((size, KEY_BITS))
+            planes = np.random.default_rng([size, first + i]).standard_normal((size, KEY_BITS))
             keys[at, i] = (rows @ planes > 0) @ (1 << np.arange(KEY_BITS)[::-1])
     return pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * passes), pa.array(keys.ravel()))
 
@@ -74,11 +95,18 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
     )
     most = distinct.groupBy("part").count().agg(F.max("count")).first()[0] or 1
     passes = passes_needed(most, min_cosine)
-    keyed = (
-        distinct.select("part", "id", "vector", F.posexplode(F.arrow_udf(lambda v: _keys(v, passes), "array<long>")("vector")).alias("pass", "key"))
-        .repartitionByRange("pass", "part", "key", "id").sortWithinPartitions("pass", "part", "key", "id")
-        .select("id", "vector", F.xxhash64("pass", "part").alias("run"))
-    )
+    agree = 1 - math.acos(min_cosine) / math.pi
+    place = F.xxhash64("part")
+
+    def in_order(vectors: DataFrame, first: int, last: int) -> DataFrame:
+        """The vectors in the order of each pass; those with a number of ``passes`` only up to that."""
+        keys = F.arrow_udf(lambda v: _keys(v, first, last), "array<long>")("vector")
+        wanted = F.slice(keys, 1, F.col("passes") - first)
+        return (
+            vectors.select("part", "id", "vector", F.posexplode(wanted).alias("pass", "key"))
+            .repartitionByRange("pass", "part", "key", "id").sortWithinPartitions("pass", "part", "key", "id")
+            .select("id", "vector", "key", place.alias("place"), F.xxhash64("pass", "part").alias("run"))
+        )
 
     def compare(batches):
         kept = None
@@ -90,6 +118,10 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
             ids, runs = table["id"].combine_chunks(), table["run"].to_numpy()
             bounds = [0, *(np.flatnonzero(runs[1:] != runs[:-1]) + 1).tolist(), len(runs)]
             roots = np.arange(len(ids))
+            # agreeing in one sign more than the row a window further on is enough to be met; where a run ends before, all are
+            far = max(0, len(ids) - WINDOW)
+            keys = table["key"].to_numpy()
+            chance = np.where(runs[:far] == runs[WINDOW:], agree ** (_shared_signs(keys[:far], keys[WINDOW:]) + 1.0), 1.0)
             for first, last in zip(bounds, bounds[1:]):
                 if last - first < 2:
                     continue
@@ -97,11 +129,24 @@ def near_duplicate_vectors(table: DataFrame, key: str = "vec_id", vector: str =
                 for i in range(0, len(rows), 4 * WINDOW):
                     a, b = np.nonzero(rows[i : i + 4 * WINDOW] @ rows[i : i + 5 * WINDOW].T >= min_cosine)
                     join_pairs(roots, first + i + a, first + i + b)
+                # a window full of similar vectors links them all
+                ahead = max(0, len(rows) - WINDOW)
+                chance[first : first + ahead][np.einsum("ij,ij->i", rows[:ahead], rows[WINDOW:]) >= min_cosine] = 1.0
             linked = np.flatnonzero(roots != np.arange(len(ids)))
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(roots[linked]))], ["a", "b"])
+            none = pa.nulls(len(linked), pa.int64()), pa.nulls(len(linked), pa.float64())
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(roots[linked])), *none], ["a", "b", "place", "chance"])
+            yield pa.RecordBatch.from_arrays(
+                [ids[:far], pa.nulls(far, ids.type), table["place"].combine_chunks()[:far], pa.array(chance)], ["a", "b", "place", "chance"])
 
     kind = dict(distinct.dtypes)["id"]
-    groups = connected_components(keyed.mapInArrow(compare, f"a {kind}, b {kind}").distinct())
+    result = f"a {kind}, b {kind}, place long, chance double"
+    met = in_order(distinct.withColumn("passes", F.lit(passes)), 0, passes).mapInArrow(compare, result).checkpoint()
+    pairs = met.where("b is not null").select("a", "b")
+    more = _more_passes(met.where("b is null"), passes).checkpoint()
+    if most_passes := more.agg(F.max("passes")).first()[0]:
+        crowded = distinct.withColumn("place", place).join(more, "place").drop("place")
+        pairs = pairs.union(in_order(crowded, passes, most_passes).mapInArrow(compare, result).where("b is not null").select("a", "b"))
+    groups = connected_components(pairs.distinct())
     # members with their group's smallest id, that one included
     members = groups.union(groups.select("root", "root").distinct()).toDF("id", "root").join(distinct, "id").checkpoint()
     sizes = members.groupBy("root").agg(F.count("*").alias("size"))

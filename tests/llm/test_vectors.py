@@ -35,6 +35,21 @@ def test_near_duplicates(spark, vectors):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_that_share_a_direction(spark):
+    rng = np.random.default_rng(5)
+    x = rng.standard_normal((12_000, 64)) + 2.5 * np.ones(64)  # a mean cosine of about 0.86
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    # a partner at cosine 0.96 for each of the first 1000
+    side = rng.standard_normal((1000, 64))
+    side -= (side * x[:1000]).sum(1)[:, None] * x[:1000]
+    x = np.concatenate([x, 0.96 * x[:1000] + 0.28 * side / np.linalg.norm(side, axis=1)[:, None]])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    links = (x @ x.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(table, min_cosine=0.95).collect()}
+    assert links.sum() >= 2000
+    assert sum(found[i] for i in range(len(x))) >= 0.999 * links.sum()
+
+
 def test_top_k(spark, vectors):
     whole = [(i, [int(256 * c // 1) for c in v]) for i, v, _ in vectors]
     table = spark.createDataFrame([*whole, (900, None), (901, [None, 1])], "id long, vector array<long>")
