@@ -57,16 +57,19 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     borders = _borders(rows, total, ranges).withColumn("prefix", F.explode(F.sequence(prefix("lo"), prefix("hi"))))
     placed = rows.withColumn("prefix", prefix("key")).join(F.broadcast(borders), "prefix").where("key between lo and hi").drop("prefix", "lo", "hi")
     full = placed.groupBy("range").agg(F.sum("size").alias("range_size"))
-    share = max(1, total // ranges)
+    share, shard_size = max(1, total // ranges), max(total, 1) / shards
     parts = full.select("range", F.ceil(F.col("range_size") / (2 * share)).alias("parts"))
-    dealt = placed.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("id", F.lit(3)), F.col("parts"))).drop("parts")
+    split = placed.join(F.broadcast(parts), "range")
+    # only texts too large to stay together are divided by id; there are fewer than shards / TOGETHER of them
+    large = split.where("parts > 1").groupBy("key").agg(F.sum("size").alias("s")).where(F.col("s") > TOGETHER * shard_size).select("key", F.lit(True).alias("large"))
+    by = F.when(F.col("large"), F.xxhash64("id", F.lit(3))).otherwise(F.xxhash64("key", F.lit(3)))
+    dealt = split.join(F.broadcast(large), "key", "left").withColumn("part", F.pmod(by, F.col("parts"))).drop("parts", "large")
     # where each part begins in the whole order
     order = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     begins = dealt.groupBy("range", "part").agg(F.sum("size").alias("s"), F.count("*").alias("n")).select(
         "range", "part", F.coalesce(F.sum("s").over(order), F.lit(0)).alias("size_before"), F.coalesce(F.sum("n").over(order), F.lit(0)).alias("rows_before"))
     inside = Window.partitionBy("range", "part").orderBy("key", "id", "crc", "size")
     equal = Window.partitionBy("range", "part", "key")
-    shard_size = max(total, 1) / shards
     located = (
         dealt.withColumns({
             "to": F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)), "row": F.row_number().over(inside)})

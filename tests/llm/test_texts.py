@@ -183,6 +183,14 @@ def test_a_text_larger_than_a_shard_is_divided(spark):
     assert len(sizes) == 10 and max(sizes) - min(sizes) <= 2 * 20  # two rows
 
 
+def test_equal_texts_stay_together_over_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 20)
+    # each of 40 texts fills several ranges, but less than a tenth of a shard
+    table = spark.range(6000).select(F.col("id").alias("doc_id"), F.format_string("text %02d", F.col("id") % 40).alias("text"))
+    placed = sharding.assign_shards(table, 3).groupBy("text_crc32").agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("n")).collect()
+    assert [(r.shards, r.n) for r in placed] == [(1, 150)] * 40
+
+
 def test_mix(docs, empty):
     mixed = mixing.mix_sources(docs, mixing.word_count("text"), [3, 1, 2]).select("doc_id", "source", "text", "mix.*").collect()
     words = [len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows()]
