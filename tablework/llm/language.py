@@ -68,16 +68,18 @@ def _parts(words: pa.StringArray, size: int = 1 << 16):
 def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 2000) -> LanguageModel:
     """Learn from rows that have both a text and a language.
 
-    About ``rows_per_language`` texts of each language are drawn by a hash of the text and read whole; counts
-    are made on the executors, and only a table of at most ``BUCKETS`` rows a language reaches the driver.
+    About ``rows_per_language`` different texts of each language are drawn by a hash of the text and read whole, each
+    once however often it occurs; counts are made on the executors, and only a table of at most ``BUCKETS`` rows a
+    language reaches the driver.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).where("lang is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    different = F.count_distinct(F.when(F.col("text").isNotNull(), F.xxhash64("text")))
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(different.alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0), bool))
-    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / max(n, 1)))))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).dropDuplicates(["lang", "text"])
 
     def count(batches):
         for batch in batches:

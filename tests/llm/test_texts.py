@@ -53,6 +53,13 @@ def test_languages(docs, empty):
     assert docs.select(language.detect("text", language.fit_language_model(empty))["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    texts = [f"{w} {v}" for w in WORDS["en"].split() for v in WORDS["fr"].split()]
+    once = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    often = once.union(spark.range(9000).selectExpr("'the château'", "'en'"))
+    assert np.array_equal(language.fit_language_model(often).weights, language.fit_language_model(once).weights)
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
     if not words:
