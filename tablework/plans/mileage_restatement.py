@@ -1,78 +1,28 @@
 """How late readings restate the fleet's monthly distance.
 
 The distance known at the end of a load month follows from all readings loaded by then. Instead
-of computing the whole history anew for every load month, each vehicle series is replayed once in
-load order: a load changes the increments of the days it holds and of the days right after them,
-and only these changes are added up.
+of computing the whole history anew for every load month, only the changes that each load makes to
+the daily increments are added up: those of the days it holds and of the days right after them.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from decimal import Decimal
-from itertools import groupby
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.numbers import parse_decimal_comma
 from tablework.operators.counters import DAY_KEYS, SERIES_KEYS
+from tablework.operators.versions import increments_by_load
+from tablework.plans.mileage_versions import measures_by_load
 from tablework.sources.tables import MEASURES, read_table
 
-RESET_DROP = 100_00
-"""A counter that falls by more than this many hundredths of a km was reset."""
-
-
-def _increment(total: int, before: int) -> int:
-    if total > before:
-        return total - before
-    return 0 if before - total <= RESET_DROP else total
-
-
-def increment_changes(series: pd.DataFrame) -> pd.DataFrame:
-    """Changes that each load makes to a series' daily increments, in hundredths of a km.
-
-    ``series`` has a row per day and load that changed it, with the day's counter after the load.
-    """
-    versions = sorted(zip(series["load"], series["day"], map(int, series["counter"])))
-    days: list[int] = []
-    counters: dict[int, int] = {}
-    increments: dict[int, int] = {}
-    changes = []
-    for load, loaded in groupby(versions, key=lambda v: v[0]):
-        held = []
-        for _, day, counter in loaded:
-            if day not in counters:
-                insort(days, day)
-            counters[day] = counter
-            held.append(day)
-        places = {bisect_left(days, day) for day in held}
-        for i in sorted(places | {i + 1 for i in places if i + 1 < len(days)}):
-            day = days[i]
-            now = _increment(counters[day], counters[days[i - 1]] if i else 0)
-            changes.append((load, day, Decimal(now - increments.get(day, 0))))
-            increments[day] = now
-    return pd.DataFrame(changes, columns=["load", "day", "change"])
-
 
 def restatements(readings: DataFrame) -> DataFrame:
     """Per load month and file month: readings and distance known by then, and the change in it."""
     load = F.unix_date(F.trunc("loaded_at", "month")).alias("load")
-    sums = readings.groupBy(*DAY_KEYS, load).agg(
-        F.count("*").alias("readings"),
-        *[F.coalesce(F.sum(parse_decimal_comma(m)), F.lit(0)).alias(m) for m in MEASURES],
-    )
-    # The series' partitioning serves the running sums per day and the replay alike.
-    known = Window.partitionBy(*DAY_KEYS).orderBy("load")
-    counter = sum((F.round(F.sum(m).over(known), 2) for m in MEASURES), F.lit(0))
-    versions = sums.repartition(*SERIES_KEYS).select(
-        *SERIES_KEYS, "load", F.unix_date("di_datafile").alias("day"),
-        (counter * 100).cast("decimal(38,0)").alias("counter"),
-    )
-    changes = versions.groupBy(*SERIES_KEYS).applyInPandas(
-        increment_changes, "load int, day int, change decimal(38,0)"
-    )
+    sums = readings.groupBy(*DAY_KEYS, load).agg(*[F.sum(parse_decimal_comma(m)).alias(m) for m in MEASURES])
+    counters = measures_by_load(sums).select(*SERIES_KEYS, "day", "load", "Km_tot")
+    changes = increments_by_load(counters, SERIES_KEYS, "Km_tot")
     month = F.trunc(F.date_from_unix_date("day"), "month").alias("month")
     km = changes.groupBy("load", month).agg(F.sum("change").alias("_km"))
     counts = readings.groupBy(load, F.trunc("di_datafile", "month").alias("month")).agg(
@@ -92,9 +42,8 @@ def restatements(readings: DataFrame) -> DataFrame:
             F.last_day(F.date_from_unix_date("load")).alias("known_at"),
             "month",
             F.sum(F.coalesce("_readings", F.lit(0))).over(by_month).alias("readings"),
-            (F.sum(added).over(by_month).cast("decimal(38,2)") / 100).cast("double").alias("km"),
-            F.when(F.col("load") > F.col("_first"), (added.cast("decimal(38,2)") / 100).cast("double"))
-            .alias("change"),
+            F.sum(added).over(by_month).cast("double").alias("km"),
+            F.when(F.col("load") > F.col("_first"), added.cast("double")).alias("change"),
         )
     )
 
