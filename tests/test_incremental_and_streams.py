@@ -1,5 +1,6 @@
 """Incremental tables and streams: replays change nothing, restarts lose nothing."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -43,8 +44,6 @@ def test_late_readings_rework_later_rows_and_replays_are_ignored(spark):
 
 
 def test_survey_merge_keeps_latest_values_and_quarantines_bad_ids(spark):
-    import datetime as dt
-
     def row(n, day, rid, answer, when=None):
         return {"survey": "s", "file_name": f"s_export_{n}_{day}_000000.xlsx",
                 "response_id": rid, "data_invio": when, "answers": [{"question": "q", "answer": answer}]}
@@ -205,17 +204,52 @@ def test_a_failed_load_is_retried_with_or_after_the_next(spark, together):
     assert mileage_incremental.read_history(spark, root).first()["km_tot_cumulati"] == 37
 
 
-def test_the_table_equals_a_rebuild_after_every_load(spark):
-    import datetime as dt
-
-    _, readings, loads = _three_loads(spark)
-    root = fresh()
-    for load in loads:
-        mileage_incremental.apply_loads(load, root)
-    for day in (1, 2, 3, 5):
+def _check_states(spark, root, readings, days):
+    for day in days:
         so_far = readings.where(F.dayofmonth("loaded_at") <= day)
         kept = mileage_incremental.read_history(spark, root, dt.date(2024, 1, day))
-        assert bag(kept) == bag(mileage.mileage_history(so_far).select(kept.columns))
+        assert bag(kept) == bag(mileage.mileage_history(so_far).select(kept.columns)), day
+
+
+@pytest.mark.parametrize("updates", [[1, 2, 3, 5], [2, 5]])
+def test_the_table_equals_a_rebuild_after_every_load(spark, updates):
+    _, readings, _ = _three_loads(spark)
+    root = fresh()
+    for last in updates:
+        mileage_incremental.apply_loads(readings.where(F.dayofmonth("loaded_at") <= last), root)
+    _check_states(spark, root, readings, (1, 2, 3, 5))
+
+
+def test_merged_versions_give_the_same_states(spark):
+    import shutil
+
+    _, readings, _ = _three_loads(spark)
+    root = fresh()
+    mileage_incremental.apply_loads(readings.where(F.dayofmonth("loaded_at") <= 2), root)
+    failed = os.path.join(fresh(), "state")
+    shutil.copytree(root, failed)
+    mileage_incremental.compact(spark, root)
+    # A failed merge: all was written, but not the ledger.
+    for part in ["sums", "history"]:
+        shutil.copytree(f"{root}/{part}/version=2", f"{failed}/{part}/version=2")
+    for state in (root, failed):
+        mileage_incremental.apply_loads(readings, state)
+        _check_states(spark, state, readings, (1, 5))
+    mileage_incremental.compact(spark, root, keep_from=dt.date(2024, 1, 3))
+    _check_states(spark, root, readings, (3, 5))
+    assert mileage_incremental.read_history(spark, root, dt.date(2024, 1, 2)).count() == 0
+
+
+def test_a_small_load_writes_only_the_rows_that_it_changes(spark):
+    rows = [reading(plate=p, day=f"2024-01-{i:02}", a1_e=f"{10 * i}", loaded=f"2024-01-{i:02} 12:00:00") for p in "ab" for i in range(1, 20)]
+    rows.append(reading(plate="a", day="2024-01-18", a1_e="5", loaded="2024-01-20 12:00:00"))
+    readings = read_table(spark, write_tables(spark, {"vehicle_km_readings": rows}), "vehicle_km_readings")
+    root = fresh()
+    mileage_incremental.apply_loads(readings.where(F.dayofmonth("loaded_at") < 20), root)
+    mileage_incremental.apply_loads(readings.where(F.dayofmonth("loaded_at") == 20), root)
+    assert spark.read.parquet(f"{root}/sums/version=2").count() == 1
+    written = spark.read.parquet(f"{root}/history/version=2").select("targa_hmac", "di_datafile").collect()
+    assert sorted((r[0], r[1].day) for r in written) == [("a", 18), ("a", 19)]
 
 
 def test_series_resumes_from_a_reading_months_back(spark):
