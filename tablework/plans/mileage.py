@@ -23,7 +23,8 @@ from tablework.operators.counters import (
     to_doubles,
 )
 from tablework.operators.ranking import top_k_with_ties
-from tablework.operators.running import bucketed_running_sum, grand_total
+from tablework.operators.running import bucketed_running_sum, grand_total, running_sums
+from tablework.sources.releases import publish_release
 from tablework.sources.tables import MEASURES, SCHEMAS, read_table
 from tablework.session import ensure_checkpoint_dir, run_dir
 
@@ -86,30 +87,21 @@ def mileage_history(readings: DataFrame) -> DataFrame:
 
 
 def save_mileage_history(
-    spark: SparkSession, source_table: str, target_table: str, location: str
+    spark: SparkSession, source_table: str, target_table: str, folder: str, release: str = "latest"
 ) -> DataFrame:
-    """Read readings by table name and overwrite ``target_table`` (ORC) with the history.
+    """Read readings by table name and replace ``target_table`` (ORC) with their history.
 
-    ``location`` pins the table's files, so re-running replaces them instead of failing on a
-    leftover managed folder.
+    Its files go to a new folder under ``folder``; readers keep the old table until the new one is complete.
     """
     needed = [f.name for f in SCHEMAS[READINGS].fields if f.name not in ("data_attivazione", "loaded_at")]
     readings = spark.table(source_table).select(*needed)
-    (
-        mileage_history(readings)
-        .write.format("orc")
-        .mode("overwrite")
-        .option("path", location)
-        .saveAsTable(target_table)
-    )
-    return spark.table(target_table)
+    return publish_release(mileage_history(readings), target_table, folder, release)
 
 
 def mileage_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cumulative distance table and save it as an ORC catalog table."""
     _readings(spark, data_dir).createOrReplaceTempView(READINGS)
-    location = run_dir(spark, "mileage_history_table")
-    return save_mileage_history(spark, READINGS, "mileage_history", location)
+    return save_mileage_history(spark, READINGS, "mileage_history", run_dir(spark, "mileage_history_table"))
 
 
 def counter_resets(readings: DataFrame) -> DataFrame:
@@ -207,6 +199,28 @@ def top_vehicles_by_km(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return top.select("categoria_veicolo", "targa_hmac", F.col("km").cast("double"), "rank")
 
 
+def concentration(plates: DataFrame) -> DataFrame:
+    """For each of ``plates`` with ``km`` above 0: its rank, and the shares of plates and km at its km or above."""
+    ensure_checkpoint_dir(plates.sparkSession)
+    driven = plates.where(F.col("km") > 0).select("targa_hmac", "km").checkpoint()
+    levels = driven.groupBy("km").agg(F.count("*").alias("plates"), F.sum("km").alias("total"))
+    running = running_sums(levels, [F.desc("km")], {"plates": "plates_above", "total": "km_above"})
+    fleet = driven.agg(F.count("*").alias("fleet"), F.sum("km").cast("double").alias("fleet_km"))
+    return driven.join(running, "km").crossJoin(F.broadcast(fleet)).select(
+        "targa_hmac",
+        F.col("km").cast("double").alias("km"),
+        (F.col("plates_above") - F.col("plates") + 1).alias("rank"),
+        (F.col("plates_above") / F.col("fleet")).alias("vehicle_share"),
+        (F.col("km_above").cast("double") / F.col("fleet_km")).alias("km_share"),
+    )
+
+
+def distance_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which share of all kilometres the most-driven vehicles make up, at every vehicle's distance."""
+    rows = cumulative_exact(_readings(spark, data_dir))
+    return concentration(rows.groupBy("targa_hmac").agg(F.sum("diff_km_prev_day").alias("km")))
+
+
 def approx_km_quantiles_by_class(
     spark: SparkSession, data_dir: str, accuracy: int = 10000
 ) -> DataFrame:

@@ -79,8 +79,8 @@ WRITERS = {
 }
 # Accent folding has no JVM built-in, so these run one Arrow-batched Python pass.
 PYTHON_ALLOWED = {"city_match_normalized", "city_mention_variants"}
-# The running total's offsets are one window over one row per month.
-UNPARTITIONED_WINDOW_ALLOWED = {"daily_category_running_totals"}
+# The running totals' offsets are one window over one row per month or range.
+UNPARTITIONED_WINDOW_ALLOWED = {"daily_category_running_totals", "distance_concentration"}
 
 
 def _pure_jobs():
