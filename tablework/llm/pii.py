@@ -8,7 +8,9 @@ by Viterbi decoding and adds what the patterns miss, such as local phone numbers
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -254,10 +256,11 @@ def _tagged(units: Units, tagger: ShapeTagger) -> list[tuple[int, int, int, int]
         new = np.ones(len(hits), bool)
         new[1:] = (np.diff(hits) > 1) | (labels[hits[1:]] != labels[hits[:-1]]) | (np.diff(texts) > 0)
         opens = np.flatnonzero(new)
+        ends = np.concatenate([[0], np.cumsum(chars[codes], dtype=np.int64)])  # characters before each word
         for a, b in zip(opens.tolist(), [*opens[1:].tolist(), len(hits)]):
             begin, end = hits[a], hits[b - 1] + 1
-            start = int(chars[codes[firsts[texts[a]] : begin]].sum())
-            found.append((first + int(texts[a]), int(labels[begin]) - 1, start, start + int(chars[codes[begin:end]].sum())))
+            base = ends[firsts[texts[a]]]
+            found.append((first + int(texts[a]), int(labels[begin]) - 1, int(ends[begin] - base), int(ends[end] - base)))
         first = last
     return found
 
@@ -270,11 +273,15 @@ def find_spans(texts: pa.Array, tagger: ShapeTagger) -> pa.Array:
 def _find_spans(texts: pa.Array, tagger: ShapeTagger) -> pa.Array:
     units, strings = split_units(texts), [t or "" for t in texts.to_pylist()]
     spans = [[(a, k, b, True) for a, k, b in pattern_spans(t)] for t in strings]
+    # where the patterns' spans start, in order, and the farthest end up to each; tagged words never overlap each other
+    starts = [[a for a, *_ in found] for found in spans]
+    reached = [list(accumulate((b for _, _, b, _ in found), max)) for found in spans]
     for text, kind, start, end in _tagged(units, tagger):
         held = strings[text][start:end]
         start += len(held) - len(held.lstrip(" \t\r\n.,;:!?\"'"))
         end -= len(held) - len(held.rstrip(" \t\r\n.,;:!?\"'"))
-        if start < end and all(end <= a or b <= start for a, _, b, _ in spans[text]) and _plausible(kind, strings[text][start:end]):
+        before = bisect_left(starts[text], end)
+        if start < end and (not before or reached[text][before - 1] <= start) and _plausible(kind, strings[text][start:end]):
             spans[text].append((start, kind, end, False))
     return pa.array([[{"kind": KINDS[k], "start": a, "end": b, "pattern": p} for a, k, b, p in sorted(found)] for found in spans], _SPAN)
 

@@ -198,7 +198,26 @@ def test_equal_texts_stay_together_over_many_ranges(spark, monkeypatch):
     assert [(r.shards, r.n) for r in placed] == [(1, 150)] * 40
 
 
+def plain_queue(offers, targets, budget, repeats=2):
+    """Which documents the mix takes, and when: ``offers`` are source, hash, size and id of each document."""
+    queue = []
+    for source, (size, target) in targets.items():
+        offered = 0
+        for _, n, i in sorted(o[1:] for o in offers if o[0] == source):
+            offered += n
+            queue += [((offered + turn * size) / target, _, n, i) for turn in range(repeats) if n]
+    taken, spent = {}, 0
+    for finish, _, n, i in sorted(queue):
+        spent += n
+        if spent > budget:
+            break
+        taken.setdefault(i, []).append(finish)
+    return taken
+
+
 def test_mix(docs, empty):
+    hashed = docs.select("*", F.xxhash64(F.lit(11), *docs.columns).alias("hash"))
+    place = {(r.doc_id, r.text): r.hash for r in hashed.collect()}
     mixed = mixing.mix_sources(docs, mixing.word_count("text"), [3, 1, 2]).select("doc_id", "source", "text", "mix.*").collect()
     words = [len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows()]
     assert sorted(r.size for r in mixed) == sorted(words)
@@ -206,7 +225,11 @@ def test_mix(docs, empty):
     assert sum(t for _, t in targets.values()) == pytest.approx(1.5 * sum(words)) and all(t <= 2 * s for s, t in targets.values())
     for source, (_, target) in targets.items():
         own = [r for r in mixed if r.source == source]
-        assert abs(sum(r.size * len(r.finish) for r in own) - target) <= max(r.size for r in own) / 2
+        assert abs(sum(r.size * len(r.finish) for r in own) - target) <= max(r.size for r in own)
+    offers = [(r.source, place[r.doc_id, r.text], r.size, i) for i, r in enumerate(mixed)]
+    taken = plain_queue(offers, targets, 1.5 * sum(words))
+    alike = lambda finishes: sorted((place[mixed[i].doc_id, mixed[i].text], f) for i, f in finishes)
+    assert alike((i, f) for i, r in enumerate(mixed) for f in r.finish) == alike((i, f) for i, of in taken.items() for f in of)
     assert mixing.mix_sources(empty, mixing.word_count("text"), [3, 1, 2]).count() == 0
 
 
@@ -233,6 +256,16 @@ def test_personal_data(docs):
     assert all(r.text == r.new for r in clean)
 
 
+def test_personal_data_in_a_text_full_of_it():
+    part = "+1 (988) 555-2485 and a@b.co or (988) 555-2486, then 10.0.0.1. "  # made up
+    tagger = pii.train_tagger()
+    once, often = (pii.find_spans(pa.array(["é " + part * n]), tagger)[0].as_py() for n in (4, 20_000))
+    a_part = [s for s in once if 2 + len(part) <= s["start"] < 2 + 2 * len(part)]
+    assert len(a_part) == 4
+    middle = [s for s in often if 2 + len(part) <= s["start"] < 2 + 19_999 * len(part)]
+    assert middle == [{**s, "start": s["start"] + i * len(part), "end": s["end"] + i * len(part)} for i in range(19_998) for s in a_part]
+
+
 def test_personal_data_of_documents(spark, tmp_path):
     text = "+1 (988) 555-2485 and é a@b.co or 10.0.0.1 and (988) 555-2486"  # made up
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
