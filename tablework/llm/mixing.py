@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablework.operators.running import running_sums
 from tablework.session import ensure_checkpoint_dir
 
 SLICE_ROWS = 4_000
@@ -47,8 +48,8 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], budget: flo
     """All rows with an extra struct column, named by ``column``: ``size``, ``source_size``, ``target`` and ``finish``.
 
     ``finish`` holds the virtual finish time of each time that the mix takes the document, none if it is left out;
-    one row for each of them, sorted by it, is the mix. The last document of a source is taken if more than half of it
-    fits. ``budget`` is relative to the size of all documents. The order is a hash of the whole row, so that reruns
+    one row for each of them, sorted by it, is the mix. It ends before the first document that would exceed the total
+    budget. ``budget`` is relative to the size of all documents. The order is a hash of the whole row, so that reruns
     agree. A null source is a source of its own; documents of size 0 are never taken.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -70,8 +71,15 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float], budget: flo
     offered = Window.partitionBy("queue", "slice").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.join(known, ["queue", "slice"]).withColumn("offered", F.col("before") + F.sum("size").over(offered))
     times = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda i: F.col("offered") + i * F.col("source_size"))
-    taken = F.filter(times, lambda x: (x - F.col("size") / 2 <= F.col("target")) & (F.col("size") > 0))
-    finish = F.transform(taken, lambda x: x / F.col("target"))
+    places = F.transform(times, lambda x: F.struct(F.try_divide(x, F.col("target")).alias("finish"), F.col("place").alias("place")))
+    offers = placed.where("size > 0").select("size", F.inline(places))
+    # narrow rows are sorted, and where they are cut off is a single one
+    spent = running_sums(offers, ["finish", "place"], {"size": "spent"})
+    total = F.broadcast(sizes.agg((budget * F.sum("source_size")).alias("total")))
+    last = spent.crossJoin(total).where("spent <= total").agg(F.max(F.struct("finish", "place")).alias("last"))
+    placed = placed.crossJoin(F.broadcast(last))
+    taken = F.filter(places, lambda x: (x <= F.col("last")) & (F.col("size") > 0))
+    finish = F.coalesce(taken["finish"], F.array().cast("array<double>"))
     mix = F.struct("size", "source_size", "target", finish.alias("finish"))
     return placed.select(*plain, mix.alias("mix")).toDF(*names, column)
 
