@@ -35,3 +35,21 @@ def test_texts_in_no_known_language_stay(spark, label):
     table = [(1, "some words", label), (2, "12 !?", label), (3, None, label), (4, "", label), (5, "7 слов", label)]
     docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()) == [1, 5]
+
+
+def test_missing_labels_come_from_the_model(spark):
+    # made-up texts; the last column can't be hashed
+    english, french = "the thing with that which other and there", "les choses avec des autres et dans une maison"
+    table = [(i, (english, french)[i % 2] + " x" * i, ("en", "fr")[i % 2], {"a": i}) for i in range(8)]
+    table += [(20, english, None, None), (21, french, None, None), (22, "12 34", None, None)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string, extra map<string,int>")
+    kept = corpus_pipeline.keep_languages(spark, docs, "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {**{i: ("en", "fr")[i % 2] for i in range(8)}, 20: "en", 21: "fr"}
+    swapped = docs.replace({"en": "fr", "fr": "en"}, subset="lang")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.keep_languages(spark, swapped, "").where("doc_id >= 20").collect()} == {20: "fr", 21: "en"}
+    assert corpus_pipeline.drop_near_duplicates(spark, kept, "").columns == docs.columns
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
