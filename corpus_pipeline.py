@@ -26,31 +26,44 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without a text or a letter."""
+    """Drop documents that are in no language, those without a text or a letter, and fill in missing labels.
+
+    The model learns from the documents that have a label. Without any, there are no languages to tell apart: letters
+    alone decide, and the labels stay null.
+    """
     model = fit_language_model(docs)
-    # where no document has a label there are no languages to tell apart, and letters alone decide
-    return docs.where(F.size(detect("text", model)["spans"]) > 0 if model.languages else F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    name = _unused(docs, "found")
+    # exploded, so that each text is labelled once
+    found = docs.select("*", F.explode(F.array(detect("text", model))).alias(name)).where(F.size(f"{name}.spans") > 0)
+    label = F.coalesce("lang", F.col(f"{name}.lang").cast(docs.schema["lang"].dataType))
+    return found.withColumn("lang", label).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, that with the smallest id; repeated rows count as duplicates."""
     key = _unused(docs, "key")
     # the hash tells rows apart that share an id or have none
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash")))
+    hashed = [f.name for f in docs.schema if "map" not in f.dataType.simpleString()]  # maps have no hash
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64(*hashed).alias("hash")))
     groups = near_duplicate_groups(keyed, key)
     first = groups.where(F.col(key) == F.col("component_id")).select(key)
     return keyed.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data in all texts by its kind, and bring ``n_chars`` up to date."""
+    """Replace personal data in all texts by its kind, and bring ``n_chars`` up to date; null texts stay null."""
     ship_package(spark)
     texts = docs.withColumn("text", redact("text", train_tagger()))
     return texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else texts
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, in the order of the mix; a document is there each time that it is taken."""
+    """Mix the sources to their weights, in the order of the mix; a document is there each time that it is taken.
+
+    Documents without a word, or without a text, are left out. Those without a source are a source of their own.
+    """
     name = _unused(docs, "mix")
     mixed = mix_sources(docs, word_count("text"), weights=[3, 1, 2], budget=1.5, repeats=2, column=name)
     finish = _unused(docs, "finish")
@@ -58,7 +71,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document."""
+    """The token ids of every document; a null text has none."""
     ship_package(spark)
     return docs.select("doc_id", "source", encode("text", read_vocabulary("byte_bpe_50k.json")).alias("ids"))
 
