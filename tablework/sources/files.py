@@ -21,6 +21,21 @@ EXACT_CSV_READ = EXACT_CSV | {"multiLine": True, "lineSep": "\n", "nullValue": "
 marker for null in Spark's reader is a character that texts don't hold.)"""
 
 
+def csv_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of every ``*.csv`` file under ``folder``, by its name without the ending.
+
+    A folder whose name ends in ``.csv``, as Spark writes it, counts as one file. Listing uses the ``binaryFile``
+    source without reading contents, so only file names reach the driver.
+    """
+    listing = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", True).load(folder)
+        .select(F.regexp_extract("path", r"^(.*?\.csv)(/[^/]*)?$", 1).alias("path")).distinct()
+    )
+    paths = sorted(r["path"] for r in listing.collect())
+    return {os.path.splitext(os.path.basename(path))[0]: path for path in paths}
+
+
 def csv_tables(
     spark: SparkSession,
     folder: str,
@@ -32,19 +47,11 @@ def csv_tables(
     """Every ``*.csv`` file under ``folder`` as its own table, keyed by file stem.
 
     A folder whose name ends in ``.csv``, as Spark writes it, is one table of all its parts.
-    Tables with a declared schema are read with it; the others infer column types. Listing
-    uses the ``binaryFile`` source without reading contents, so only file names reach the
-    driver. A UTF-8 byte-order mark at the start of a file is ignored.
+    Tables with a declared schema are read with it; the others infer column types, each in a scan of its
+    own (see ``typed_csv`` for many of them). A UTF-8 byte-order mark at the start of a file is ignored.
     """
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", True).load(folder)
-        .select(F.regexp_extract("path", r"^(.*?\.csv)(/[^/]*)?$", 1).alias("path")).distinct()
-    )
-    paths = sorted(r["path"] for r in listing.collect())
     tables = {}
-    for path in paths:
-        stem = os.path.splitext(os.path.basename(path))[0]
+    for stem, path in csv_paths(spark, folder).items():
         reader = spark.read.option("header", header).option("sep", sep).option("encoding", "UTF-8")
         reader = reader.options(**(options or {}))
         schema = (schemas or {}).get(stem)
