@@ -390,6 +390,16 @@ def reading_gaps_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_km_gaps_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of every calendar day of a series; what was driven over missing days is shared equally among them."""
+    rows = cumulative_exact(_readings(spark, data_dir), with_previous_day=True)
+    day, shared = F.col("di_datafile"), F.coalesce(F.date_diff("di_datafile", "previous_day"), F.lit(1))
+    each = rows.select(
+        *SERIES_KEYS, "di_datafile", (F.col("diff_km_prev_day").cast("double") / shared).alias("km"), shared.alias("shared_days"),
+        F.explode(F.sequence(F.date_sub(day, shared - 1), day)).alias("day"))
+    return each.select(*SERIES_KEYS, "day", "km", "shared_days", (F.col("day") == day).alias("measured"))
+
+
 def missing_days_fleetwide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar days between the first and last file day with no reading at all."""
     days = _readings(spark, data_dir).select("di_datafile").distinct()

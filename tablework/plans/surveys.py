@@ -286,6 +286,44 @@ def survey_question_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def question_links(latest: DataFrame) -> DataFrame:
+    """Cramer's V between the answers to every two questions of a survey that some row answers both.
+
+    A row's answer to a question is its first one. Answers travel as digests, so that long texts aren't sent
+    once for every other question.
+    """
+    questions = F.transform("answers", lambda a: a["question"])
+    first = F.filter("answers", lambda a, i: F.array_position("_questions", a["question"]) == i + 1)
+    answered = F.array_sort(F.transform(
+        F.filter(first, lambda a: a["answer"].isNotNull()),
+        lambda a: F.struct(a["question"].alias("question"), F.unhex(F.md5(a["answer"])).alias("answer"))))
+    rows = latest.select("survey", "answers", questions.alias("_questions")).select("survey", answered.alias("_a"))
+    pairs = F.flatten(F.transform("_a", lambda x, i: F.transform(
+        F.slice("_a", i + 2, F.size("_a")), lambda y: F.struct(
+            x["question"].alias("question_a"), y["question"].alias("question_b"), x["answer"].alias("a"), y["answer"].alias("b")))))
+    both = ["survey", "question_a", "question_b"]
+    counts = rows.select("survey", F.inline(pairs)).groupBy(*both, "a", "b").agg(F.count("*").alias("n"))
+    with_totals = counts.withColumns({
+        "n_a": F.sum("n").over(Window.partitionBy(*both, "a")), "n_b": F.sum("n").over(Window.partitionBy(*both, "b")),
+        "responses": F.sum("n").over(Window.partitionBy(*both))})
+    expected = F.col("n_a") * F.col("n_b") / F.col("responses")
+    links = with_totals.groupBy(*both, "responses").agg(
+        F.count_distinct("a").alias("values_a"), F.count_distinct("b").alias("values_b"), F.count("*").alias("_seen"),
+        F.sum(expected).alias("_expected"), F.sum((F.col("n") - expected) ** 2 / expected).alias("_seen_chi2"))
+    # answers that never met add what was expected of them
+    unseen = F.when(F.col("_seen") < F.col("values_a") * F.col("values_b"), F.col("responses") - F.col("_expected")).otherwise(0.0)
+    least = F.least("values_a", "values_b")
+    strength = F.sqrt((F.col("_seen_chi2") + unseen) / (F.col("responses") * (least - 1)))
+    return links.select(*both, "responses", "values_a", "values_b", F.when(least > 1, F.least(strength, F.lit(1.0))).alias("strength"))
+
+
+def survey_question_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the answers to every two questions of a survey's latest export go together."""
+    rows = with_export_date(_exports(spark, data_dir))
+    last = export_catalog(rows).where("is_last").select("survey", "file_name")
+    return question_links(rows.join(last, ["survey", "file_name"]))
+
+
 def date_export_folders(
     spark: SparkSession, export_glob: str, out_folder: str, token: int = DATE_TOKEN
 ) -> DataFrame:
