@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from tablework.plans import cities, driving_profiles, mileage, mileage_incremental, mileage_restatement, mileage_versions
+from tablework.plans import cities, driving_profiles, gazetteer, mileage, mileage_incremental, mileage_restatement, mileage_versions
 from tablework.plans import quality, registry, sheets, surveys, surveys_merge, tournament
 
-_MODULES = [mileage, mileage_incremental, mileage_restatement, mileage_versions, driving_profiles, registry, cities, sheets, tournament,
+_MODULES = [mileage, mileage_incremental, mileage_restatement, mileage_versions, driving_profiles, registry, cities, gazetteer, sheets, tournament,
             surveys, surveys_merge, quality]
 
 
