@@ -1,6 +1,6 @@
 """Exact top-k search by inner product, a block at a time.
 
-Candidates lie in blocks of consecutive rows. A block keeps the largest and smallest value of each term, which
+Candidates are put in the order of a Hilbert curve over their directions, so that similar ones share a block. A block keeps the largest and smallest value of each term, which
 bound the score of every candidate in it. For each query the blocks are taken by falling bound, and scored through
 their stored vectors until the bound can't reach the query's k-th best score.
 """
@@ -13,9 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablework.llm.curve import hilbert_keys
 from tablework.session import ensure_checkpoint_dir, ship_package
 
 BLOCK_ROWS = 512
+CURVE_AXES, CURVE_BITS = 8, 7
 QUERIES_AT_ONCE = 20_000
 
 
@@ -36,23 +38,24 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 _NONE = np.iinfo(np.int64).min
 
 
-def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, scores: np.ndarray, found: np.ndarray) -> None:
+def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, scores: np.ndarray, found: np.ndarray) -> int:
     """Improve each query's best ``scores`` and their ids ``found``, best first, by more candidates.
 
-    Free places have score ``_NONE``.
+    Free places have score ``_NONE``. Returns how often a query was compared with a block.
     """
     starts = np.arange(0, len(ids), BLOCK_ROWS)
     high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
     # summed term maxima: the larger of q * high and q * low for every term
     bounds = _product(np.maximum(queries, 0), high) + _product(np.minimum(queries, 0), low)
     order = np.argsort(-bounds, axis=1, kind="stable")
-    k = scores.shape[1]
+    k, compared = scores.shape[1], 0
     for turn in range(len(starts)):
         block = order[:, turn]
         # equal scores count too, as a smaller id wins
         open_ = np.flatnonzero(bounds[np.arange(len(queries)), block] >= scores[:, -1])
         if not len(open_):
             break
+        compared += len(open_)
         for b in np.unique(block[open_]):
             at = open_[block[open_] == b]
             some = slice(starts[b], starts[b] + BLOCK_ROWS)
@@ -62,6 +65,15 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
             new_ids = np.concatenate([found[at], np.broadcast_to(ids[some], (len(at), len(ids[some])))], 1)
             best = np.lexsort((new_ids, ~new), axis=1)[:, :k]  # ~x falls as x rises, without overflow
             scores[at], found[at] = np.take_along_axis(new, best, 1), np.take_along_axis(new_ids, best, 1)
+    return compared
+
+
+def curve_keys(vectors: np.ndarray) -> np.ndarray:
+    """Keys that put vectors of similar direction next to each other, by their shadows on a few random axes."""
+    axes = np.random.default_rng(0).standard_normal((vectors.shape[1], CURVE_AXES))
+    along = vectors @ axes / np.maximum(np.linalg.norm(vectors.astype(float), axis=1, keepdims=True), 1)
+    cells = np.clip((along + 3) / 6 * (1 << CURVE_BITS), 0, (1 << CURVE_BITS) - 1)
+    return hilbert_keys(cells.astype(np.int64), CURVE_BITS)
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
@@ -77,7 +89,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     ensure_checkpoint_dir(spark)
     whole = lambda t: t.select(F.col("id").cast("long"), F.col("vector").cast("array<long>")).where("id is not null and vector is not null and not exists(vector, x -> x is null)")
     queries, candidates = whole(queries).distinct(), whole(candidates)
+    width = candidates.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
+    key = F.arrow_udf(lambda v: pa.array(curve_keys(_matrix(v, width))), "long")("vector")
+    candidates = candidates.withColumn("key", key).repartitionByRange("key", "id").sortWithinPartitions("key", "id").select("id", "vector")
     parts = 1 + queries.count() // QUERIES_AT_ONCE
+    if parts > 1:
+        candidates = candidates.checkpoint()  # sorted once for all passes
     results = []
     for part in range(parts):
         asked = queries.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).toPandas()

@@ -61,3 +61,16 @@ def test_top_k(spark, vectors):
     assert sorted(found) == sorted(want)
     few = table.where("id < 3")
     assert topk.top_k(few, few).count() == 6 and topk.top_k(table.limit(0), table).count() == 0 and topk.top_k(few, table.limit(0)).count() == 0
+
+
+def test_top_k_skips_blocks_of_other_vectors():
+    rng = np.random.default_rng(6)
+    x = (np.rint(100 * rng.standard_normal((40, 32)))[rng.integers(0, 40, 20_480)] + np.rint(4 * rng.standard_normal((20_480, 32)))).astype(np.int64)
+    x = x[np.argsort(topk.curve_keys(x), kind="stable")]
+    ids, asked = np.arange(len(x)), x[::512]
+    scores, found = np.full((40, 5), topk._NONE), np.zeros((40, 5), np.int64)
+    compared = topk.search_blocks(ids[::512], asked, ids, x, scores, found)
+    assert compared < 40 * 40 / 4  # there are 40 queries and 40 blocks
+    products = asked @ x.T
+    products[np.arange(40), ids[::512]] = -(10**12)
+    assert (scores == -np.sort(-products, 1)[:, :5]).all()
