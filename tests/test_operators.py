@@ -1,5 +1,6 @@
 """Reusable operators against brute-force versions on generated inputs."""
 
+import numpy as np
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -59,6 +60,31 @@ def test_last_matching_interval_matches_brute_force(spark, maxima, ids):
         assert got[n] == (hits[-1] if hits else None)
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from("ab"), st.integers(-8, 30), st.integers(-2, 25)), max_size=25))
+def test_later_intervals_win_however_they_overlap(spark, found):
+    intervals = [(key, k, lo, lo + length, f"v{k}") for k, (key, lo, length) in enumerate(found)]
+    iv = spark.createDataFrame(intervals, "key string, k int, lo int, hi int, v string")
+    rows = spark.createDataFrame([(key, i) for key in "abc" for i in range(-10, 60)], "key string, id int")
+    got = {(r["key"], r["id"]): r["out"] for r in last_matching_interval(rows, iv, "key", "id", "out").collect()}
+    for key, i in got:
+        hits = [v for own, _, lo, hi, v in intervals if own == key and lo <= i <= hi]
+        assert got[key, i] == (hits[-1] if hits else None)
+
+
+def test_interval_lookup_with_thousands_of_overlapping_intervals(spark):
+    rng = np.random.default_rng(3)
+    lo = rng.integers(0, 1_000_000, 5000)
+    hi = lo + rng.integers(0, 300_000, 5000)
+    iv = spark.createDataFrame(pd.DataFrame({"key": "s", "k": range(5000), "lo": lo, "hi": hi, "v": range(5000)}))
+    ids = np.concatenate([rng.integers(-10, 1_400_000, 3000), lo[:500], hi[:500], hi[:500] + 1])
+    rows = spark.createDataFrame(pd.DataFrame({"key": "s", "id": ids}))
+    got = last_matching_interval(rows, iv, "key", "id", "out").toPandas()
+    for i, out in zip(got["id"], got["out"]):
+        hits = np.flatnonzero((lo <= i) & (i <= hi))
+        assert out == hits[-1] if len(hits) else pd.isna(out)
+
+
 @SETTINGS
 @given(st.lists(st.integers(0, 400), min_size=1, max_size=25))
 def test_cumulative_never_decreases_for_non_negative_counters(spark, values):
