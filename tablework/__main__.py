@@ -15,10 +15,10 @@ import inspect
 import sys
 
 from tablework.plans import cities, driving_profiles, gazetteer, mileage, mileage_incremental, mileage_restatement, mileage_versions
-from tablework.plans import quality, registry, sheets, surveys, surveys_merge, tournament
+from tablework.plans import quality, ratings, registry, sheets, surveys, surveys_merge, tournament
 
 _MODULES = [mileage, mileage_incremental, mileage_restatement, mileage_versions, driving_profiles, registry, cities, gazetteer,
-            sheets, tournament, surveys, surveys_merge, quality]
+            sheets, tournament, ratings, surveys, surveys_merge, quality]
 
 
 def jobs() -> dict[str, object]:
