@@ -24,6 +24,7 @@ from tablework.operators.counters import (
 )
 from tablework.operators.ranking import top_k_with_ties
 from tablework.operators.running import bucketed_running_sum, grand_total, running_sums
+from tablework.sources.files import write_checked
 from tablework.sources.releases import publish_release
 from tablework.sources.tables import MEASURES, SCHEMAS, read_table
 from tablework.session import ensure_checkpoint_dir, run_dir
@@ -459,19 +460,12 @@ def flag_bad_measures(readings: DataFrame) -> DataFrame:
     )
 
 
-def validate_readings(readings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write clean readings and quarantined ones (with failing measure names); return the latter."""
-    flagged = flag_bad_measures(readings)
-    bad = F.size("bad_measures") > 0
-    flagged.where(~bad).drop("bad_measures").write.mode("overwrite").parquet(clean_path)
-    flagged.where(bad).write.mode("overwrite").parquet(quarantine_path)
-    return readings.sparkSession.read.parquet(quarantine_path)
-
-
 def mileage_reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine readings whose measures cannot be read as numbers."""
-    out = run_dir(spark, "mileage_reading_validation")
-    return validate_readings(_readings(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+    flagged = flag_bad_measures(_readings(spark, data_dir))
+    path = f"{run_dir(spark, 'mileage_reading_validation')}/readings"
+    _, rejected = write_checked(flagged, F.size("bad_measures") == 0, path)
+    return rejected
 
 
 def dedup_with_copies(df: DataFrame) -> DataFrame:

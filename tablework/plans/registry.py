@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.operators.reconcile import reconcile_totals
+from tablework.sources.files import write_checked
 from tablework.sources.tables import BANDS, read_table
 from tablework.session import run_dir
 
@@ -84,11 +85,9 @@ def flag_band_totals(registrations: DataFrame) -> DataFrame:
 def registry_band_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine registration rows whose total is not the sum of the age bands."""
     flagged = flag_band_totals(read_table(spark, data_dir, "registration_counts"))
-    out = run_dir(spark, "registry_band_validation")
-    valid = F.col("reason").isNull()
-    flagged.where(valid).drop("band_sum", "reason").write.mode("overwrite").parquet(f"{out}/clean")
-    flagged.where(~valid).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    path = f"{run_dir(spark, 'registry_band_validation')}/registrations"
+    _, rejected = write_checked(flagged, F.col("reason").isNull(), path)
+    return rejected
 
 
 def registry_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,15 +115,14 @@ def read_responses(spark: SparkSession, root: str) -> DataFrame:
 def survey_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every export in date order and return the table.
 
-    The first export of every survey is merged, then the second of every survey, and so on. The
-    last ones are offered a second time; the ledger skips them.
+    The backlog, all exports but each survey's last, goes in as one update: for every response, the latest export in it
+    wins. The last exports follow as a second one. They are then offered once more, which the ledger skips.
     """
     rows = read_table(spark, data_dir, "survey_exports")
     root = run_dir(spark, "survey_latest_merge")
     ensure_checkpoint_dir(spark)
     # one row per export
-    catalog = export_catalog(with_export_date(rows), require_ids=False).select(*EXPORT_KEY, "k").checkpoint()
-    last = catalog.agg(F.max("k")).first()[0] or 0
-    for k in [*range(1, last + 1), *([last] if last else [])]:
-        apply_exports(rows.join(catalog.where(F.col("k") == k), EXPORT_KEY, "left_semi"), root)
+    catalog = export_catalog(with_export_date(rows), require_ids=False).select(*EXPORT_KEY, "is_last").checkpoint()
+    for exports in (catalog.where("not is_last"), catalog.where("is_last"), catalog.where("is_last")):
+        apply_exports(rows.join(exports, EXPORT_KEY, "left_semi"), root)
     return read_responses(spark, root)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.dates import birth_year
 from tablework.operators.ranking import top_k_with_ties
-from tablework.sources.files import EXACT_CSV, EXACT_CSV_READ, csv_tables
+from tablework.sources.files import EXACT_CSV, EXACT_CSV_READ, csv_tables, write_checked
 from tablework.sources.tables import SCHEMAS, read_table
 from tablework.session import run_dir
 
@@ -514,25 +514,19 @@ def flag_references(
 
 
 def tournament_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean tables and quarantined rows; return problem counts per ids and reason."""
+    """Write each table with its problem rows apart; return problem counts per ids and reason."""
     lu, ev = flag_references(
         _t(spark, data_dir, "players"), _t(spark, data_dir, "lineups"),
         _t(spark, data_dir, "matches"), _t(spark, data_dir, "match_events"),
     )
     out = run_dir(spark, "tournament_integrity_check")
-    ok = F.size("reasons") == 0
-    lu.where(ok).drop("reasons").write.mode("overwrite").parquet(f"{out}/clean/lineups")
-    ev.where(ok).drop("reasons").write.mode("overwrite").parquet(f"{out}/clean/match_events")
-    quarantine = (
-        lu.where(~ok).select(F.lit("lineups").alias("source_table"), "match_id", "player_id",
-                             "reasons")
-        .unionByName(ev.where(~ok).select(F.lit("match_events").alias("source_table"),
-                                          "match_id", "player_id", "reasons"))
-    )
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    q = spark.read.parquet(f"{out}/quarantine")
+    rejected = []
+    for table, rows in {"lineups": lu, "match_events": ev}.items():
+        _, bad = write_checked(rows, F.size("reasons") == 0, f"{out}/{table}")
+        rejected.append(bad.select(F.lit(table).alias("source_table"), "match_id", "player_id", "reasons"))
     return (
-        q.select("source_table", "match_id", "player_id", F.explode("reasons").alias("reason"))
+        reduce(DataFrame.unionByName, rejected)
+        .select("source_table", "match_id", "player_id", F.explode("reasons").alias("reason"))
         .groupBy("source_table", "match_id", "player_id", "reason")
         .agg(F.count("*").alias("n_rows"))
     )

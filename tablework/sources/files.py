@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,17 @@ def csv_tables(
     return tables
 
 
+def write_checked(rows: DataFrame, valid: Column, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``rows`` in one pass, valid and rejected ones apart, and return both as read back.
+
+    They are in the folders ``valid=true`` and ``valid=false`` under ``path``. A row for which ``valid`` is null is rejected.
+    """
+    spark = rows.sparkSession
+    rows.withColumn("valid", F.coalesce(valid, F.lit(False))).write.partitionBy("valid").parquet(path)
+    written = spark.read.schema(T.StructType([*rows.schema, T.StructField("valid", T.BooleanType())])).parquet(path)
+    return written.where("valid").select(rows.columns), written.where("not valid").select(rows.columns)
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False,
               sep: str = ",") -> None:
     """Write ``df`` as CSV with a header.
