@@ -4,7 +4,8 @@ Links are found with vantage-point trees. A tree over a sample of fingerprints d
 at each of its nodes those within a radius of the vantage point go one way and the others the other way. By the
 triangle inequality two fingerprints within the allowed distance can only be parted if the inner one lies
 near the radius, so just those are copied across, and every pair meets in at least one shard. A shard is
-split further by the same rule until groups are small enough to compare all pairs.
+split further by the same rule until groups are small enough to compare all pairs. Fingerprints too close to each
+other to be parted so are dealt to blocks, of which every two meet in a shard.
 """
 
 from __future__ import annotations
@@ -62,49 +63,73 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class Node(NamedTuple):
     point: np.int64
     radius: int
-    inner: Node | int
-    outer: Node | int
+    inner: Node | Leaf
+    outer: Node | Leaf
 
 
-def _vantage(points: np.ndarray, max_bits: int, rng: np.random.Generator) -> tuple[np.int64, int, float] | None:
-    """The vantage point and radius that copy the fewest points, and the share copied; none if no split is even enough."""
-    found = None
+class Leaf(NamedTuple):
+    """The shards from number ``first`` on, one for every two of its ``blocks`` and for each block by itself."""
+
+    first: int
+    blocks: int
+
+
+def _vantage(points: np.ndarray, max_bits: int, rng: np.random.Generator) -> tuple[np.int64, int] | None:
+    """The vantage point and radius that leave the fewest pairs to compare; none if a split saves less than a tenth."""
+    some = points[:: -(-len(points) // 4096)]
+    found, least = None, 0.9
     for point in rng.choice(points, min(8, len(points)), replace=False):
-        within = np.cumsum(np.bincount(_distance(points[:4096], point), minlength=65)) / min(len(points), 4096)
-        for radius in np.flatnonzero((within >= 0.25) & (within <= 0.75)):
-            copied = within[radius] - (within[radius - max_bits] if radius >= max_bits else 0)
-            if found is None or copied < found[2]:
-                found = point, int(radius), float(copied)
+        inner = np.cumsum(np.bincount(_distance(some, point), minlength=65)) / len(some)
+        outer = 1 - np.concatenate([np.zeros(max_bits), inner])[:65]
+        pairs = inner**2 + outer**2
+        if pairs.min() < least:
+            found, least = (point, int(pairs.argmin())), pairs.min()
     return found
 
 
-def vantage_tree(sample: np.ndarray, shards: int, max_bits: int) -> tuple[Node | int, int]:
-    """A tree with about ``shards`` leaves, numbered from 0, and how many it has."""
-    rng, leaves = np.random.default_rng(0), 0
+def _split(points: np.ndarray, point: np.int64, radius: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which points are within the radius and which can be near one beyond it; those at the border are both."""
+    far = _distance(points, point).astype(int)
+    return far <= radius, far > radius - max_bits
+
+
+def vantage_tree(sample: np.ndarray, rows: int, max_bits: int) -> tuple[Node | Leaf, int]:
+    """A tree for ``rows`` fingerprints like those in the sample, and the number of its shards.
+
+    Points copied across a border count on both sides, and parts are split until they are expected to hold at most
+    ``SHARD_ROWS``. Where all points are too close to each other for that, they are dealt to blocks, and every two
+    blocks meet in a shard of their own.
+    """
+    rng, shards = np.random.default_rng(0), 0
+    share = rows / max(len(sample), 1)
 
-    def grow(points: np.ndarray, parts: int) -> Node | int:
-        nonlocal leaves
-        if parts > 1 and len(points) >= 32 and (found := _vantage(points, max_bits, rng)):
-            point, radius, _ = found
-            inner = _distance(points, point) <= radius
-            share = round(parts * inner.mean())
-            return Node(point, radius, grow(points[inner], max(1, share)), grow(points[~inner], max(1, parts - share)))
-        leaves += 1
-        return leaves - 1
+    def grow(points: np.ndarray) -> Node | Leaf:
+        nonlocal shards
+        blocks = 1
+        if len(points) * share > SHARD_ROWS and len(points) >= 32:
+            if found := _vantage(points, max_bits, rng):
+                inner, outer = _split(points, *found, max_bits)
+                return Node(*found, grow(points[inner]), grow(points[outer]))
+            blocks = math.ceil(2 * len(points) * share / SHARD_ROWS)
+        shards += blocks * (blocks + 1) // 2
+        return Leaf(shards - blocks * (blocks + 1) // 2, blocks)
 
-    return grow(sample, shards), leaves
+    return grow(sample), shards
 
 
-def _deal(tree: Node | int, points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a point's index and a leaf in which it takes part."""
+def _deal(tree: Node | Leaf, points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point's index and a shard in which it takes part."""
     found, todo = [], [(tree, np.arange(len(points)))]
     while todo:
         node, at = todo.pop()
-        if not isinstance(node, Node):
-            found.append((at, np.full(len(at), node, np.int32)))
+        if isinstance(node, Node):
+            inner, outer = _split(points[at], node.point, node.radius, max_bits)
+            todo += [(node.inner, at[inner]), (node.outer, at[outer])]
             continue
-        far = _distance(points[at], node.point).astype(int)
-        todo += [(node.inner, at[far <= node.radius]), (node.outer, at[far > node.radius - max_bits])]
+        own = (points[at].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % node.blocks
+        for other in range(node.blocks):
+            low, high = np.minimum(own, other), np.maximum(own, other)
+            found.append((at, (node.first + high * (high + 1) // 2 + low).astype(np.int32)))
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
@@ -115,9 +140,8 @@ def link_within(points: np.ndarray, max_bits: int) -> np.ndarray:
     while todo:
         at = todo.pop()
         split = _vantage(points[at], max_bits, rng) if len(at) > COMPARED_AT_ONCE else None
-        if split and split[2] < 0.5:
-            far = _distance(points[at], split[0]).astype(int)
-            todo += [at[far <= split[1]], at[far > split[1] - max_bits]]
+        if split:
+            todo += [at[part] for part in _split(points[at], *split, max_bits)]
             continue
         for i in range(0, len(at), COMPARED_AT_ONCE):
             block = points[at[i : i + COMPARED_AT_ONCE]]
@@ -142,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     n = distinct.count()
     every = max(1, n // SAMPLE_ROWS)
     sample = distinct.where(F.pmod(F.xxhash64("print"), F.lit(every)) == 0).select("print").toPandas()["print"].to_numpy(np.int64)
-    tree, leaves = vantage_tree(np.sort(sample), math.ceil(n / SHARD_ROWS), max_bits)
+    tree, _ = vantage_tree(np.sort(sample), n, max_bits)
 
     def shards(points: pa.Array) -> pa.Array:
         at, leaf = _deal(tree, points.to_numpy(zero_copy_only=False), max_bits)
