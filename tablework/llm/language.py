@@ -118,8 +118,8 @@ def _word_scores(words: pa.StringArray, model: LanguageModel) -> tuple[np.ndarra
     for at, part in _parts(words):
         owner, script, bucket = _letters(part)
         count = np.bincount(owner, minlength=len(part))
-        usual = np.zeros(len(part), np.int64)
-        usual[owner] = script  # the script of a word is that of its last letter
+        kinds = len(SCRIPTS) + 1
+        usual = np.bincount(owner * kinds + script, minlength=len(part) * kinds).reshape(-1, kinds).argmax(1)  # that of most letters
         allowed = model.by_script[usual] & (count > 0)[:, None]
         sums = [np.bincount(owner, column[bucket], len(part)) for column in model.weights.T]
         if sums:
