@@ -77,12 +77,30 @@ def _spelled(text: Column, spellings: dict[str, str] = SPELLINGS) -> Column:
     return text
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in lower case, without punctuation and in one spelling; copyright lines and titles are empty."""
+#: How a line begins that names an owner.
+OWNER = rf"(copyright( (?!({NOT_OWNERS})( |$))|$)|c [0-9]{{4}})"
+
+
+def _plain(text: Column) -> Column:
+    """A text in lower case, without punctuation and in one spelling."""
     text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     # with spaces around each line, its first and last words are found like others
-    text = _spelled(F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" ")))
-    owner = rf"^(copyright( (?!({NOT_OWNERS})( |$))|$)|c [0-9]{{4}}|all rights reserved$)"
+    return _spelled(F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" ")))
+
+
+def _without_owners(plain: Column) -> Column:
+    """The text without what follows the name of an owner in its paragraph, as names can take several lines."""
+    return F.array_join(F.transform(
+        F.split(plain, r"\n *\n"), lambda x: F.regexp_replace(x, rf"(?ms)^ *{OWNER}.*\z", "")), "\n")
+
+
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in lower case, without punctuation and in one spelling; copyright lines and titles are empty."""
+    return _lines(_plain(text))
+
+
+def _lines(text: Column) -> Column:
+    owner = rf"^({OWNER}|all rights reserved$)"
     title = r"^(the )?(mit|isc|zlib|bsd zero clause|bsd [23] clause( \w+ or \w+)?) license( \w+)?$"
     return F.transform(
         F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: F.when(x.rlike(owner) | x.rlike(title), "").otherwise(x))
@@ -114,16 +132,22 @@ def known_licences(spark: SparkSession, texts: dict[str, str] = TEXTS, notices:
 def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Where documents are, or hold, a known licence.
 
+    The name of an owner may take several lines, if an empty line follows.
+
     One row for each find: the key, ``line`` (from 1; 0 if the whole text is the licence), ``licence`` and ``kind``.
     ``known`` must be small enough for every executor, as lists of licences are. A null or empty text has no
     finds; repeated rows are each reported.
     """
-    lines = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null").select(
-        "key", canonical_lines(F.col("text")).alias("lines"))
+    plain = docs.select(F.col(key).alias("key"), _plain(F.col(text)).alias("plain")).where("plain is not null")
+    short = F.when(F.col("plain").rlike(rf"(?m)^ *{OWNER}"), _whole(_lines(_without_owners(F.col("plain")))))
+    lines = plain.select("key", _lines(F.col("plain")).alias("lines"), short.alias("short"))
+    whole = F.array_distinct(F.array_compact(F.array(_whole(F.col("lines")), F.col("short"))))
     # a text of one line is reported as a whole only
-    units = F.concat(F.array(_whole(F.col("lines"))), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array()))
+    units = F.concat(
+        F.transform(whole, lambda x: F.struct(F.lit(0).alias("line"), x.alias("unit"))),
+        F.when(F.size("lines") > 1, F.transform("lines", lambda x, i: F.struct((i + 1).alias("line"), x.alias("unit")))).otherwise(F.array()))
     found = (
-        lines.select("key", F.posexplode(units).alias("line", "unit")).where("unit != ''")
+        lines.select("key", F.inline(units)).where("unit != ''")
         .select("key", "line", F.sha2("unit", 256).alias("digest")).join(F.broadcast(known), "digest")
     )
     return found.select(F.col("key").alias(key), "line", "licence", "kind")

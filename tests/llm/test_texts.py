@@ -53,6 +53,13 @@ def test_languages(docs, empty):
     assert docs.select(language.detect("text", language.fit_language_model(empty))["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_a_foreign_name_leaves_the_language(spark):
+    texts = {"zh": "今天 天气 很好 我们 去 公园 散步 手机 新的", "en": WORDS["en"], "ru": WORDS["ru"]}
+    model = language.fit_language_model(spark.createDataFrame([(v, k) for k, v in texts.items()], "text string, lang string"))
+    mixed = spark.createDataFrame([("今天我们去公园散步天气很好新的手机iPhone",), ("привет-мир-это-слово-WiFi",)], "text string")
+    assert [r[0] for r in mixed.select(language.detect("text", model)["lang"]).collect()] == ["zh", "ru"]
+
+
 def test_languages_are_learned_from_different_texts(spark):
     texts = [f"{w} {v}" for w in WORDS["en"].split() for v in WORDS["fr"].split()]
     once = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
@@ -84,7 +91,7 @@ def test_simhash_groups(docs, empty):
     assert simhash.near_duplicate_groups(empty).count() == 0
 
 
-def test_links_over_many_fingerprints():
+def test_links_over_many_fingerprints(monkeypatch):
     rng = np.random.default_rng(5)
     points = rng.integers(-(2**63), 2**63 - 1, 3000)
     near = points[:900] ^ (1 << rng.integers(0, 63, 900)) ^ (1 << rng.integers(0, 63, 900))
@@ -95,7 +102,8 @@ def test_links_over_many_fingerprints():
             a, b = sorted((roots[i], roots[j]))
             roots[roots == b] = a
     assert (simhash.link_within(points, 2) == roots).all()
-    tree, leaves = simhash.vantage_tree(points, 12, 2)
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 500)
+    tree, leaves = simhash.vantage_tree(points, len(points), 2)
     at, leaf = simhash._deal(tree, points, 2)
     homes = {}
     for i, x in zip(at.tolist(), leaf.tolist()):
@@ -104,6 +112,24 @@ def test_links_over_many_fingerprints():
     assert all(homes[i] & homes[j] for i in range(0, len(points), 7) for j in np.flatnonzero(np.bitwise_count((points ^ points[i]).view(np.uint64)) <= 2))
 
 
+def test_shards_of_fingerprints_are_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 2000)
+    rng = np.random.default_rng(6)
+    points = np.unique(rng.integers(-(2**63), 2**63 - 1, 60_000))
+    tree, shards = simhash.vantage_tree(points[::4], len(points), 2)
+    assert np.bincount(simhash._deal(tree, points, 2)[1], minlength=shards).max() < 1.3 * 2000
+    # fingerprints that all differ in two bits at most can't be parted by their distance
+    bits = [1 << i for i in range(63)]
+    dense = np.array([0, *bits, *(a | b for a in bits for b in bits if a < b)])
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 200)
+    tree, shards = simhash.vantage_tree(dense, len(dense), 4)
+    at, shard = simhash._deal(tree, dense, 4)
+    assert np.bincount(shard, minlength=shards).max() < 1.5 * 200
+    meets = np.zeros((len(dense), shards), np.int32)
+    meets[at, shard] = 1
+    assert (meets @ meets.T > 0).all()
+
+
 ODD_TEXTS = [None, "", "  a  b\n\n c", "don't I'LL we'll", "<|endoftext|> foo<|endoftext|>bar  <|endoftext|>", "日本語 テスト。漢字", "a" * 3000,
              " " * 300 + "x" + " " * 7, "a  　 b\x85", "Ünï ©²½ ªº 12a_b", "🙂🙂 👩‍👩‍👧", "x\t\t y\r\n", "the theater thereafter " * 50]
 
@@ -148,6 +174,14 @@ def test_licences(spark, empty):
     assert licences.scan_licences(empty, known).count() == 0
 
 
+def test_owners_named_over_several_lines(spark):
+    owners = "Copyright (c) 1998, 2001 The Board of Trustees of\n  Some University and\n  its contributors. All rights reserved."
+    table = [(name, f"{owners}\n\n{licences.TEXTS[name]}") for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")]
+    table += [("none", f"{owners}\n\nSome other words."), ("none", owners)]
+    found = licences.scan_licences(spark.createDataFrame(table, "doc_id string, text string"), licences.known_licences(spark))
+    assert sorted(tuple(r) for r in found.collect()) == sorted((name, 0, name, "text") for name, _ in table if name != "none")
+
+
 def wrapped(text, width):
     """The text in lines of another width; paragraphs with a line for an owner stay as they are."""
     parts = re.split(r"\n\s*\n", text)
