@@ -138,7 +138,7 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     ``known`` must be small enough for every executor, as lists of licences are. A null or empty text has no
     finds; repeated rows are each reported.
     """
-    plain = docs.select(F.col(key).alias("key"), _plain(F.col(text)).alias("plain")).where("plain is not null")
+    plain = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), _plain(F.col(text)).alias("plain"))
     short = F.when(F.col("plain").rlike(rf"(?m)^ *{OWNER}"), _whole(_lines(_without_owners(F.col("plain")))))
     lines = plain.select("key", _lines(F.col("plain")).alias("lines"), short.alias("short"))
     whole = F.array_distinct(F.array_compact(F.array(_whole(F.col("lines")), F.col("short"))))
