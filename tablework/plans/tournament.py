@@ -3,6 +3,10 @@
 ``lineups`` is by far the largest table; jobs reduce it to the keys they need (distinct ids,
 existence flags) before joining, so the fan-out of lineups x events is never materialised
 unless the output itself is that fan-out.
+
+Files of ids compress so well that Spark takes millions of lineups for a small table, which it would
+gather on the driver and send whole to every executor. So joins on match and player ids have the hint
+``merge``, by which both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -101,8 +105,8 @@ def goals_conceded_of(
     )
     rows = (
         keepers.join(countries.select("country", "continent"), "country")
-        .join(lineups.select("player_id", "match_id"), "player_id")
-        .join(matches.select("match_id", "home", "away", "h_score", "a_score"), "match_id")
+        .join(lineups.select("player_id", "match_id").hint("merge"), "player_id")
+        .join(matches.select("match_id", "home", "away", "h_score", "a_score").hint("merge"), "match_id")
         .select("player_id", "player_name", "dob", "country", "continent",
                 "home", "away", "h_score", "a_score")
         .dropna()

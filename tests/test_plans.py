@@ -50,6 +50,10 @@ def test_country_gaps_scan_the_lineups_once(spark, sf001):
     assert len(scans) == 1
 
 
+def test_only_countries_are_sent_whole_to_find_conceded_goals(spark, sf001):
+    assert plan(tournament.goals_conceded_by_keeper(spark, sf001)).count("BroadcastExchange") == 1
+
+
 def test_category_totals_scan_the_readings_once(spark, sf001):
     for job in (mileage.daily_category_totals, mileage.daily_category_running_totals):
         assert "vehicle_km_readings.parquet" not in plan(job(spark, sf001))  # read once for the kept totals
