@@ -492,9 +492,9 @@ def flag_references(
     Existence is tested against key-only sides (distinct ids), so each raw row is joined at
     most once per side.
     """
-    match_ids = matches.select("match_id", F.lit(True).alias("_m"))
-    player_ids = players.select("player_id", F.lit(True).alias("_p"))
-    lineup_keys = lineups.select("match_id", "player_id").distinct().withColumn("_l", F.lit(True))
+    match_ids = matches.select("match_id", F.lit(True).alias("_m")).hint("merge")
+    player_ids = players.select("player_id", F.lit(True).alias("_p")).hint("merge")
+    lineup_keys = lineups.select("match_id", "player_id").distinct().withColumn("_l", F.lit(True)).hint("merge")
 
     def reasons(*checks):
         return F.filter(F.array(*[F.when(c.isNull(), F.lit(r)) for c, r in checks]),

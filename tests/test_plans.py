@@ -6,6 +6,7 @@ import io
 import pytest
 
 from tablework.plans import cities, mileage, registry, sheets, surveys, tournament
+from tablework.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -54,6 +55,12 @@ def test_only_countries_are_sent_whole_to_find_conceded_goals(spark, sf001):
     assert plan(tournament.goals_conceded_by_keeper(spark, sf001)).count("BroadcastExchange") == 1
 
 
+def test_no_table_is_sent_whole_to_check_references(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ("players", "lineups", "matches", "match_events")]
+    for flagged in tournament.flag_references(*tables):
+        assert "BroadcastExchange" not in plan(flagged)
+
+
 def test_category_totals_scan_the_readings_once(spark, sf001):
     for job in (mileage.daily_category_totals, mileage.daily_category_running_totals):
         assert "vehicle_km_readings.parquet" not in plan(job(spark, sf001))  # read once for the kept totals
