@@ -42,7 +42,7 @@ def countries_with_gaps_of(
     pass over the lineups tells for each player whether any match lacks an edition, and each step
     up keeps one such flag per key.
     """
-    editions = matches.select("match_id", F.col("world_cup").isNull().alias("gap"))
+    editions = matches.select("match_id", F.col("world_cup").isNull().alias("gap")).hint("merge")
     gap = F.bool_or(F.coalesce("gap", F.lit(True))).alias("gap")
     by_player = lineups.select("match_id", "player_id").join(editions, "match_id", "left").groupBy("player_id").agg(gap)
     by_country = players.select("player_id", "country").join(by_player, "player_id", "left").groupBy("country").agg(gap)
@@ -80,7 +80,7 @@ def missing_tournament_years(spark: SparkSession, data_dir: str, step: int = 4)
 def own_goals_of(matches: DataFrame, events: DataFrame, event_type: str = "owngoal") -> DataFrame:
     picked = events.where(F.col("event_type") == event_type).select("match_id")
     return (
-        picked.join(matches.select("match_id", "year", "host"), "match_id")
+        picked.join(matches.select("match_id", "year", "host").hint("merge"), "match_id")
         .groupBy("year", "host")
         .agg(F.count("*").alias("num_tot_autogoal"))
         .orderBy(F.desc("num_tot_autogoal"))
@@ -150,9 +150,9 @@ def final_scorers_of(
     ).select("match_id")
     goals = events.where(F.col("event_type") == "goal").select("player_id", "match_id")
     rows = (
-        goals.join(finals, "match_id")
-        .join(home_subs.distinct(), "match_id", "left_semi")
-        .join(players.select("player_id", "player_name", "dob", "country"), "player_id")
+        goals.join(finals.hint("merge"), "match_id")
+        .join(home_subs.distinct().hint("merge"), "match_id", "left_semi")
+        .join(players.select("player_id", "player_name", "dob", "country").hint("merge"), "player_id")
         .dropna()
         .select("player_id", "player_name", "dob", "country", "match_id", "phase", "year",
                 "home", "away", "h_score", "a_score")
@@ -192,14 +192,14 @@ def scorer_keeper_pairs_of(players: DataFrame, lineups: DataFrame, events: DataF
     Goals and penalties pair with the other side's starting keeper, own goals with the
     scorer's own side's keeper; other events find no partner and drop out.
     """
-    p = players.select("player_id", "player_name", "position")
+    p = players.select("player_id", "player_name", "position").hint("merge")
     scoring = (
         events.where(F.col("event_type").isin(*GOALS, "owngoal"))
         .select("player_id", "match_id", F.col("event_type").alias("goal_type"))
         .distinct()
     )
     scorers = (
-        scoring.join(lineups.select("player_id", "match_id", "team", "lineups_type"),
+        scoring.join(lineups.select("player_id", "match_id", "team", "lineups_type").hint("merge"),
                      ["player_id", "match_id"])
         .join(p, "player_id")
         .select("player_id", "player_name", "position", "lineups_type", "goal_type", "team",
@@ -345,10 +345,10 @@ def top_scorers_per_edition(spark: SparkSession, data_dir: str, k: int = 3) -> D
     per_player = (
         goals.select("match_id", "player_id")
         .join(_t(spark, data_dir, "matches").where(F.col("world_cup").isNotNull())
-              .select("match_id", "world_cup", "year"), "match_id")
+              .select("match_id", "world_cup", "year").hint("merge"), "match_id")
         .groupBy("world_cup", "year", "player_id")
         .agg(F.count("*").alias("goals"))
-        .join(_t(spark, data_dir, "players").select("player_id", "player_name"), "player_id")
+        .join(_t(spark, data_dir, "players").select("player_id", "player_name").hint("merge"), "player_id")
     )
     top = top_k_with_ties(per_player, ["world_cup", "year"], "goals", k, dense=True)
     return top.select("world_cup", "year", "player_id", "player_name", "goals", "rank")
@@ -367,7 +367,7 @@ def player_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max((F.col("lineups_type") == "starting").cast("int")).alias("_start"),
             F.max((F.col("lineups_type") == "sub").cast("int")).alias("_sub"),
         )
-        .join(_t(spark, data_dir, "matches").select("match_id", "year"), "match_id", "left")
+        .join(_t(spark, data_dir, "matches").select("match_id", "year").hint("merge"), "match_id", "left")
     )
     return per_match.groupBy("player_id").agg(
         F.count("*").alias("matches"),
@@ -448,12 +448,12 @@ def keeper_clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches started and clean sheets kept by each goalkeeper."""
     keepers = _t(spark, data_dir, "players").where(F.col("position") == "GK").select(
         "player_id", "player_name"
-    )
+    ).hint("merge")
     starts = (
         _t(spark, data_dir, "lineups").where(F.col("lineups_type") == "starting")
         .select("player_id", "match_id", "team").distinct()
         .join(keepers.select("player_id"), "player_id", "left_semi")
-        .join(_t(spark, data_dir, "matches").select("match_id", "h_score", "a_score"), "match_id")
+        .join(_t(spark, data_dir, "matches").select("match_id", "h_score", "a_score").hint("merge"), "match_id")
     )
     conceded = (
         F.when(F.col("team") == "home", F.col("a_score"))
@@ -474,8 +474,8 @@ def keeper_clean_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_age_at_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age of every listed player in the year of each match, from the text birth date."""
     pairs = _t(spark, data_dir, "lineups").select("player_id", "match_id").distinct()
-    rows = pairs.join(_t(spark, data_dir, "matches").select("match_id", "year"), "match_id").join(
-        _t(spark, data_dir, "players").select("player_id", "dob"), "player_id"
+    rows = pairs.join(_t(spark, data_dir, "matches").select("match_id", "year").hint("merge"), "match_id").join(
+        _t(spark, data_dir, "players").select("player_id", "dob").hint("merge"), "player_id"
     )
     born = birth_year("dob", strict=True)
     return rows.select(
@@ -549,6 +549,7 @@ def audit_scores(matches: DataFrame, events: DataFrame, lineups: DataFrame) -> D
         .groupBy("match_id", "player_id")
         .agg(F.min("team").alias("_side"), F.max("team").alias("_other"))
         .where(F.col("_side") == F.col("_other"))
+        .hint("merge")
     )
     for_home = (F.col("_side") == "home") != (F.col("event_type") == "owngoal")
     counted = (
@@ -567,7 +568,7 @@ def audit_scores(matches: DataFrame, events: DataFrame, lineups: DataFrame) -> D
         .when(equal, "equal")
         .otherwise("different")
     )
-    return matches.join(counted, "match_id", "left").select(
+    return matches.join(counted.hint("merge"), "match_id", "left").select(
         "match_id", "h_score", "a_score", h.alias("h_events"), a.alias("a_events"),
         u.alias("unassigned"), status.alias("status"),
     )
@@ -587,7 +588,7 @@ def goal_minute_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
         F.col("event_type").isin(*GOALS) & F.col("minute").isNotNull()
     )
     rows = goals.select("match_id", "minute").join(
-        _t(spark, data_dir, "matches").select("match_id", "phase"), "match_id"
+        _t(spark, data_dir, "matches").select("match_id", "phase").hint("merge"), "match_id"
     )
     q = F.percentile_approx("minute", [0.5, 0.9], accuracy)
     return rows.groupBy("phase").agg(F.count("*").alias("n_goals"), q.alias("q")).select(

@@ -61,6 +61,11 @@ def test_no_table_is_sent_whole_to_check_references(spark, sf001):
         assert "BroadcastExchange" not in plan(flagged)
 
 
+@pytest.mark.parametrize("report", ["own_goals_per_edition", "final_scorers"])
+def test_no_table_is_sent_whole_for_reports_on_events(spark, sf001, report):
+    assert "BroadcastExchange" not in plan(getattr(tournament, report)(spark, sf001))
+
+
 def test_category_totals_scan_the_readings_once(spark, sf001):
     for job in (mileage.daily_category_totals, mileage.daily_category_running_totals):
         assert "vehicle_km_readings.parquet" not in plan(job(spark, sf001))  # read once for the kept totals
