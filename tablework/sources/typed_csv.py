@@ -1,7 +1,9 @@
-"""Folders of CSV files without declared types: every column's type is found from its values, for all files in one scan."""
+"""Folders of CSV files without declared types: every column's type is found from its values, all files of the same width in one scan."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,17 +16,30 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
 
 
-def _fits(text: Column) -> dict[str, Column]:
-    """Whether a text is a value of each type, the narrowest first."""
-    whole = text.rlike("^-?[0-9]+$")
-    return {
-        "int": whole & text.try_cast("int").isNotNull(),
-        "bigint": whole & text.try_cast("bigint").isNotNull(),
-        "double": text.rlike(_NUMBER),
-        "date": text.rlike(_DATE + "$") & text.try_cast("date").isNotNull(),
-        "timestamp": text.rlike(_DATE + _TIME) & text.try_cast("timestamp_ntz").isNotNull(),
-        "boolean": F.lower(text).isin("true", "false"),
-    }
+_FITTING = {
+    "int": ["int"], "bigint": ["int", "bigint"], "double": ["int", "bigint", "double"], "date": ["date"],
+    "timestamp": ["date", "timestamp"], "boolean": ["boolean"],
+}
+"""The types of columns, the narrowest first, each with the kinds of values that fit it."""
+
+
+def _kind(text: Column) -> Column:
+    """The narrowest type that a text is a value of; null for missing values.
+
+    Patterns go first, since a cast that fails raises and catches an error inside.
+    """
+    whole, number = text.rlike("^-?[0-9]+$"), text.try_cast("bigint")
+    return (
+        F.when(text.isNull() | (text == ""), None)
+        .when(text.contains(","), "string")  # spares the patterns: no other type has commas
+        .when(whole & number.between(-2**31, 2**31 - 1), "int")
+        .when(whole & number.isNotNull(), "bigint")
+        .when(text.rlike(_NUMBER), "double")
+        .when(text.rlike(_DATE + "$") & text.try_cast("date").isNotNull(), "date")
+        .when(text.rlike(_DATE + _TIME) & text.try_cast("timestamp_ntz").isNotNull(), "timestamp")
+        .when(F.lower(text).isin("true", "false"), "boolean")
+        .otherwise("string")
+    )
 
 
 def _headers(spark: SparkSession, folder: str) -> dict[str, tuple[str, list[str]]]:
@@ -32,6 +47,20 @@ def _headers(spark: SparkSession, folder: str) -> dict[str, tuple[str, list[str]
     return {name: (path, spark.read.options(**EXACT_CSV_READ).csv(path).columns) for name, path in csv_paths(spark, folder).items()}
 
 
+def _count_kinds(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    """How many values of each kind every file under ``paths`` has in each of its ``width`` columns.
+
+    With as many names as columns, since Spark's reader raises and catches an error for each cell that a row lacks.
+    """
+    texts = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    return (
+        spark.read.schema(texts).options(**EXACT_CSV_READ).csv(paths)
+        .select(F.col("_metadata.file_path").alias("path"), F.transform(F.array(*texts.names), _kind).alias("kinds"))
+        .select("path", F.posexplode("kinds").alias("place", "kind"))
+        .groupBy("path", "place", "kind").agg(F.count("*").alias("n"))
+    )
+
+
 def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """A row per file and column: its ``type``, and how many ``rows`` and ``filled`` values there are.
 
@@ -41,20 +70,21 @@ def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     headers = _headers(spark, folder)
     schema = "table_name string, column_name string, column_position int"
     names = spark.createDataFrame([(name, column, i) for name, (_, columns) in headers.items() for i, column in enumerate(columns, 1)], schema)
-    widest = max((len(columns) for _, columns in headers.values()), default=0)
-    if not widest:
+    widths: dict[int, list[str]] = {}
+    for path, columns in headers.values():
+        widths.setdefault(len(columns), []).append(path)
+    if not any(widths):
         return names.select("*", F.lit("string").alias("type"), F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("filled"))
-    texts = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(widest)])
-    table = F.regexp_extract(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), r"([^/]*)\.csv(/[^/]*)?$", 1)
-    cells = (
-        spark.read.schema(texts).options(**EXACT_CSV_READ).csv([path for path, _ in headers.values()])
-        .select(table.alias("table_name"), F.posexplode(F.array(*texts.names)).alias("place", "text"))
-        .withColumn("text", F.when(F.col("text") != "", F.col("text")))
-    )
-    fits = _fits(F.col("text"))
-    found = cells.groupBy("table_name", (F.col("place") + 1).alias("column_position")).agg(
-        F.count("*").alias("rows"), F.count("text").alias("filled"), *[F.count_if(fit).alias(f"_{kind}") for kind, fit in fits.items()])
-    type_ = F.coalesce(*[F.when((F.col("filled") > 0) & (F.col(f"_{kind}") == F.col("filled")), kind) for kind in fits], F.lit("string"))
+    kinds = reduce(DataFrame.unionByName, [_count_kinds(spark, paths, width) for width, paths in widths.items() if width])
+    table = F.regexp_extract(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), r"([^/]*)\.csv(/[^/]*)?$", 1)
+
+    def number(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(0))
+
+    found = kinds.groupBy(table.alias("table_name"), (F.col("place") + 1).alias("column_position")).agg(
+        F.sum("n").alias("rows"), number(F.col("kind").isNotNull()).alias("filled"),
+        *[number(F.col("kind").isin(fitting)).alias(f"_{type_}") for type_, fitting in _FITTING.items()])
+    type_ = F.coalesce(*[F.when((F.col("filled") > 0) & (F.col(f"_{t}") == F.col("filled")), t) for t in _FITTING], F.lit("string"))
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "filled")]
     return names.join(found, ["table_name", "column_position"], "left").select(
         "table_name", "column_name", "column_position", type_.alias("type"), *counts)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tablework.sources.typed_csv import csv_column_types, import_csv_folder
+from tests.test_plans import plan
 
 
 def test_types_fit_every_value(spark, tmp_path):
@@ -31,3 +32,10 @@ def test_types_fit_every_value(spark, tmp_path):
 
 def test_a_folder_without_files(spark, tmp_path):
     assert csv_column_types(spark, str(tmp_path)).count() == 0
+
+
+def test_no_file_is_read_with_more_columns_than_it_has(spark, tmp_path):
+    (tmp_path / "narrow.csv").write_text("a\n1\n")
+    (tmp_path / "wide.csv").write_text("a,b\n1,2\n")
+    text = plan(csv_column_types(spark, str(tmp_path)))
+    assert "ReadSchema: struct<c0:string>" in text and "ReadSchema: struct<c0:string,c1:string>" in text
