@@ -146,3 +146,7 @@ def test_plan_shape_of_every_job(spark, sf001, name):
     assert "CartesianProduct" not in text
     if name not in UNPARTITIONED_WINDOW_ALLOWED:
         assert all(_window_partition_specs(text)), _window_partition_specs(text)
+
+
+def test_measures_are_read_without_a_lookup_per_character(spark, sf001):
+    assert "translate(" not in plan(mileage.daily_vehicle_km(spark, sf001))
