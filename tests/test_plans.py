@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from tablework.plans import cities, mileage, registry, sheets, surveys, tournament
+from tablework.plans import cities, mileage, mileage_versions, registry, sheets, surveys, tournament
 from tablework.sources.tables import read_table
 
 
@@ -150,3 +150,8 @@ def test_plan_shape_of_every_job(spark, sf001, name):
 
 def test_measures_are_read_without_a_lookup_per_character(spark, sf001):
     assert "translate(" not in plan(mileage.daily_vehicle_km(spark, sf001))
+
+
+def test_no_window_of_the_versions_looks_ahead_row_by_row(spark, sf001):
+    text = plan(mileage_versions.versions_of(read_table(spark, sf001, "vehicle_km_readings")))
+    assert "windowspecdefinition" in text and "RowFrame, 1, unboundedfollowing" not in text
