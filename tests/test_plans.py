@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from tablework.operators.incremental import write_version
 from tablework.plans import cities, mileage, mileage_versions, registry, sheets, surveys, tournament
 from tablework.sources.tables import read_table
 
@@ -155,3 +156,13 @@ def test_measures_are_read_without_a_lookup_per_character(spark, sf001):
 def test_no_window_of_the_versions_looks_ahead_row_by_row(spark, sf001):
     text = plan(mileage_versions.versions_of(read_table(spark, sf001, "vehicle_km_readings")))
     assert "windowspecdefinition" in text and "RowFrame, 1, unboundedfollowing" not in text
+
+
+def test_writing_a_version_shuffles_nothing(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "vehicle_km_readings").selectExpr("targa_hmac", "trunc(di_datafile, 'month') AS month")
+    tracker, group = spark.sparkContext.statusTracker(), f"write {tmp_path}"
+    spark.sparkContext.setJobGroup(group, "write a version")
+    write_version(rows, str(tmp_path), 1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 1 and spark.read.parquet(str(tmp_path)).count() == rows.count()
