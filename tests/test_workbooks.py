@@ -4,10 +4,13 @@ import datetime as dt
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from tablework import session
 from tablework.sources.tables import read_table
 from tablework.sources.workbooks import (
     decode_workbook, encode_workbook, read_export_folders, read_workbooks, write_workbooks,
@@ -128,3 +131,23 @@ def test_export_folders_to_dated_workbooks(spark, odd):
     dated = read_workbooks(spark, f"{folder}/dated/*.xlsx")
     assert dated.count() == want.agg(F.sum("rows")).first()[0]
     assert dated.columns[2:5] == ["ID_risposta", "Data_invio", "domanda1"]
+
+
+def test_decoding_a_large_sheet_keeps_only_its_cells():
+    content = encode_workbook([f"q{i}" for i in range(10)], [[f"answer {r} {i}" for i in range(10)] for r in range(5000)])
+    tracemalloc.start()
+    rows = decode_workbook(content)
+    kept, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(rows) == 5001 and peak < 1.5 * kept
+
+
+def test_every_application_gets_the_package(monkeypatch):
+    sent = []
+    context = SimpleNamespace(applicationId="first", addPyFile=sent.append)
+    monkeypatch.setattr(session, "shared_root", lambda spark: tempfile.mkdtemp(prefix="ship-", dir="/tmp"))
+    for application in ["first", "first", "second"]:
+        # a new context may take the place of a stopped one in memory
+        context.applicationId = application
+        session.ship_package(SimpleNamespace(sparkContext=context))
+    assert len(sent) == 2
