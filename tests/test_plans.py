@@ -158,6 +158,10 @@ def test_no_window_of_the_versions_looks_ahead_row_by_row(spark, sf001):
     assert "windowspecdefinition" in text and "RowFrame, 1, unboundedfollowing" not in text
 
 
+def test_versions_are_not_merged_by_sorting_whole_rows(spark, sf001):
+    assert "SortAggregate" not in plan(mileage_versions.versions_of(read_table(spark, sf001, "vehicle_km_readings")))
+
+
 def test_writing_a_version_shuffles_nothing(spark, sf001, tmp_path):
     rows = read_table(spark, sf001, "vehicle_km_readings").selectExpr("targa_hmac", "trunc(di_datafile, 'month') AS month")
     tracker, group = spark.sparkContext.statusTracker(), f"write {tmp_path}"
